@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import cents_total
 from . import sqltext as q
 from .cleaning import clean_claims
 
@@ -150,12 +151,6 @@ def largest_claims(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     return ranked.select(F.col("rank").cast("int"), *LISTING)
 
 
-def cents(c) -> Column:
-    """An amount rounded to cents as decimal(18,2)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, 2).cast("decimal(18,2)")
-
-
 CLAIMS_TOTALS_SQL = (
     f"WITH {q.clean_ctes()} SELECT count(*)::BIGINT AS rows, count(claim_amount)::BIGINT AS priced, "
     "CAST(sum(CAST(round(claim_amount, 2) AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total, "
@@ -167,7 +162,7 @@ def claims_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_claims(spark, data_dir).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("claim_amount").alias("priced"),
-        F.sum(cents("claim_amount")).cast("decimal(18,2)").alias("total"),
+        cents_total("claim_amount").alias("total"),
         F.avg("claim_amount").alias("mean"),
         F.min("claim_amount").alias("min_amount"),
         F.max("claim_amount").alias("max_amount"),

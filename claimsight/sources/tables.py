@@ -7,6 +7,7 @@ folder. Reads select only the columns a job needs so the scan prunes the rest.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,3 +37,81 @@ def read_claims_raw(spark: SparkSession, data_dir: str, with_landing: bool = Tru
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table in full."""
     return spark.table(name)
+
+
+def _quote(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def publish_table(df: DataFrame, name: str, root: str, expect_rows: int | None = None) -> DataFrame:
+    """Store ``df`` as catalog table ``name``, replacing any earlier version atomically.
+
+    The rows are written to a fresh version folder under ``root``; only when
+    the write has completed is the table pointed at it (a metadata change),
+    so readers see either the previous version or the new one, never a
+    partial write. Re-running with the same input yields the same table, not
+    a doubled one. The stored rows are read back and counted.
+    """
+    spark = df.sparkSession
+    location = os.path.join(root, name, f"v-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(location)
+    if spark.catalog.tableExists(name):
+        known = {f.name for f in spark.table(name).schema.fields}
+        added = [f for f in df.schema.fields if f.name not in known]
+        if added:
+            # Readers of the old version see the new columns as NULL until the switch.
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({cols})")
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {_quote(name)}")
+    else:
+        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
+    stored = spark.table(name)
+    rows = stored.count()
+    if expect_rows is not None and rows != expect_rows:
+        raise RuntimeError(f"{name}: stored {rows} rows, expected {expect_rows}")
+    return stored
+
+
+def enrich_table(name: str, spark: SparkSession, root: str, columns: dict) -> DataFrame:
+    """Add or refresh derived ``columns`` of stored table ``name``.
+
+    The enriched rows go to a new location, never over the table being read,
+    and the table is then repointed to them.
+    """
+    current = spark.table(name)
+    rows = current.count()
+    return publish_table(current.withColumns(columns), name, root, expect_rows=rows)
+
+
+def csv_sink(df: DataFrame, path: str) -> None:
+    """Headered CSV files, overwriting earlier output.
+
+    Every value is quoted and quotes are doubled, so commas, quotes, line
+    breaks and outer whitespace survive; an empty string and NULL both
+    come back as NULL.
+    """
+    (df.write.mode("overwrite")
+     .option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("encoding", "UTF-8")
+     .csv(path))
+
+
+def csv_scan(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read headered CSV with a declared schema (never inferred).
+
+    ``multiLine`` keeps quoted line breaks inside one record.
+    """
+    return (spark.read.schema(schema)
+            .option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("encoding", "UTF-8").option("mode", "FAILFAST")
+            .csv(path))
+
+
+def jdbc_scan(spark: SparkSession, url: str, table: str, partition_column: str,
+              lower: int, upper: int, num_partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read a database table in ``num_partitions`` parallel ranges of a numeric column."""
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=num_partitions, properties=properties or {})
