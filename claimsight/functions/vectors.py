@@ -16,15 +16,19 @@ def norm(v) -> Column:
     return F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
+def _unit(a: Column) -> Column:
+    n = norm(a)
+    return F.transform(a, lambda x: F.when(n > 0, x.cast("double") / n).otherwise(x.cast("double")))
+
+
 def l2_normalize(v) -> Column:
     """Scale to unit length; a zero or empty vector stays as it is, NULL stays NULL.
 
-    The norm is computed once per row and shared by every element.
+    The input expression is evaluated once per row (wrapped as the single
+    element of an array), so an expensive vector expression is not
+    recomputed for its norm or for every element.
     """
-    v = _c(v)
-    n = norm(v)
-    return F.when(v.isNull(), F.lit(None)).otherwise(
-        F.transform(v, lambda x: F.when(n > 0, x.cast("double") / n).otherwise(x.cast("double"))))
+    return F.element_at(F.transform(F.array(_c(v)), _unit), 1)
 
 
 def inner_product(a, b) -> Column:
@@ -43,10 +47,13 @@ def hashed_text_vector(text, dim: int = 64) -> Column:
     count each token into bucket md5(token) mod ``dim``, scale to unit length.
 
     A lexical (not semantic) encoder that needs no model files, so it runs
-    anywhere and sends nothing off the cluster.
+    anywhere and sends nothing off the cluster. Tokens are hashed once per
+    row; the counts are folded into a ``dim``-long array.
     """
     tokens = F.regexp_extract_all(F.lower(_c(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
     buckets = F.transform(tokens, lambda t: F.pmod(md5_uint32(t), F.lit(dim)))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                         lambda b: F.size(F.filter(buckets, lambda x: x == b)).cast("double"))
-    return F.when(_c(text).isNull(), F.lit(None)).otherwise(l2_normalize(counts))
+    zeros = F.array_repeat(F.lit(0.0), dim)
+    counted = F.aggregate(buckets, zeros,
+                          lambda acc, b: F.transform(acc, lambda x, i: x + F.when(i == b, 1.0).otherwise(0.0)),
+                          _unit)
+    return counted
