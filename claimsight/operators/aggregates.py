@@ -53,7 +53,11 @@ def _select(values, ranks, lo, hi, below, out, max_collect, buckets):
             out[r] = ordered[r - below - 1]
         return
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(sub.agg(F.percentile_approx(v, probs, 10_000)).first()[0]))
+    approx = sub.agg(F.percentile_approx(v, probs, 10_000)).first()[0]
+    # The smallest value and the midpoint are always cuts, so every piece is
+    # strictly smaller than the range and the search always progresses.
+    cuts = sorted(set(float(c) for c in approx) | {float(mn), (float(mn) + float(mx)) / 2.0})
+    cuts = [c for c in cuts if mn <= c < mx]
     cut_array = F.array(*[F.lit(float(c)) for c in cuts])
     piece = F.size(F.filter(cut_array, lambda x: x < v))
     counts = dict(sub.groupBy(piece.alias("p")).count().collect())
