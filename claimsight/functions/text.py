@@ -58,8 +58,9 @@ _YEAR = r"(?!0000)(\d{4})"
 _TIME = r"(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2})?)?"
 
 # Accepted date layouts in precedence order: (pattern, rewrite to year-month-day,
-# formats that read the rewritten text). A rewrite of non-matching text yields
-# "--", which no format reads.
+# formats that read the rewritten text). Only text matching a layout is parsed,
+# so a failed parse (costly) happens at most for the second reading of an
+# ambiguous day/month order.
 DATE_LAYOUTS = (
     (rf"^{_YEAR}-(\d{{1,2}})-(\d{{1,2}}){_TIME}$", "$1-$2-$3", ("yyyy-M-d",)),
     (rf"^{_YEAR}/(\d{{1,2}})/(\d{{1,2}})$", "$1-$2-$3", ("yyyy-M-d",)),
@@ -82,14 +83,15 @@ def parse_date(c) -> Column:
     ``Month d, yyyy`` and ``d Month yyyy`` (full or three-letter English month
     names, any case). Four-digit years only; anything else is NULL.
 
-    Each layout is one regex rewrite to year-month-day followed by a strict
+    Each layout is a regex test, a rewrite to year-month-day and a strict
     ``try_to_date``, which rejects impossible dates such as February 30.
     """
     s = unicode_trim(c)
     candidates = []
     for pattern, rewrite, formats in DATE_LAYOUTS:
-        ymd = F.regexp_replace(s, pattern + r"|^[\s\S]*$", rewrite)
-        candidates += [F.try_to_date(ymd, fmt) for fmt in formats]
+        matched = s.rlike(pattern)
+        ymd = F.regexp_replace(s, pattern, rewrite)
+        candidates += [F.when(matched, F.try_to_date(ymd, fmt)) for fmt in formats]
     return F.coalesce(*candidates)
 
 
