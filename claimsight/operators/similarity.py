@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.vectors import l2_normalize, norm
+from ..session import materialize
 
 NEIGHBOR_SCHEMA = T.StructType([
     T.StructField("query_id", T.StringType()),
@@ -162,9 +163,10 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int = 5, key: str = "
     by two blocks.
     """
     extra = [part] if part else []
-    q = queries.select(F.col(key).cast("string").alias("id"), F.col(vec).cast("array<double>").alias("v"), *extra)
-    c = candidates.select(F.col(key).cast("string").alias("id"), F.col(vec).cast("array<double>").alias("v"),
-                          *extra)
+    q = materialize(queries.select(F.col(key).cast("string").alias("id"),
+                                   F.col(vec).cast("array<double>").alias("v"), *extra))
+    c = q if candidates is queries else materialize(candidates.select(
+        F.col(key).cast("string").alias("id"), F.col(vec).cast("array<double>").alias("v"), *extra))
     nq_rows, nc_rows = q.count(), c.count()
     if nq_rows == 0 or nc_rows == 0:
         return q.sparkSession.createDataFrame([], T.StructType([

@@ -60,3 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read from there.
+
+    Used where a result feeds several later steps (sizes, then the work
+    itself): it is computed once, and a lost executor re-reads the written
+    files instead of recomputing the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
