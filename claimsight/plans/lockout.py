@@ -10,7 +10,8 @@ from ..presets import LOCKOUT_SECONDS, LOCKOUT_THRESHOLD
 from ..sources.tables import read_table
 
 
-def _replay_sql(threshold: int = LOCKOUT_THRESHOLD, lock_seconds: int = LOCKOUT_SECONDS) -> str:
+def _replay_sql(threshold: int = LOCKOUT_THRESHOLD, lock_seconds: int = LOCKOUT_SECONDS,
+                source: str = "login_attempts") -> str:
     step = (
         "CASE WHEN lu IS NOT NULL AND k.ts < lu THEN 'refused' WHEN k.success THEN 'ok' "
         f"WHEN cnt + 1 >= {threshold} THEN 'locked' ELSE 'failed' END"
@@ -27,7 +28,7 @@ def _replay_sql(threshold: int = LOCKOUT_THRESHOLD, lock_seconds: int = LOCKOUT_
         return (f"SELECT k.username, k.rn, k.event_id, k.ts, k.success, {step} AS outcome, {new_cnt} AS cnt, "
                 f"{new_lu} AS lu, {secs} AS secs, {left} AS att FROM {src}")
     return (
-        "WITH RECURSIVE a AS (SELECT DISTINCT event_id, username, ts, success FROM login_attempts), "
+        f"WITH RECURSIVE a AS (SELECT DISTINCT event_id, username, ts, success FROM {source}), "
         "k AS (SELECT *, row_number() OVER (PARTITION BY username ORDER BY ts, event_id) AS rn FROM a "
         "WHERE username IN (SELECT username FROM accounts WHERE username IS NOT NULL)), "
         f"r AS ({row('k, (SELECT 0 AS cnt, NULL::TIMESTAMPTZ AS lu) s0 WHERE k.rn = 1')} "
@@ -41,6 +42,10 @@ def _replay_sql(threshold: int = LOCKOUT_THRESHOLD, lock_seconds: int = LOCKOUT_
 
 LOCKOUT_REPLAY_SQL = _replay_sql()
 
+# The streaming rule equals the replay over attempts delivered at most 600 s after their time.
+LOCKOUT_STREAM_SQL = _replay_sql(
+    source="(SELECT * FROM login_attempts WHERE received_at <= ts + INTERVAL 600 SECOND) timely")
+
 LOCKOUT_SUMMARY_SQL = (
     f"WITH x AS ({LOCKOUT_REPLAY_SQL}) SELECT username, count(*)::BIGINT AS attempts, "
     "count(*) FILTER (WHERE NOT success)::BIGINT AS failures, count(*) FILTER (WHERE outcome = 'locked')::BIGINT "

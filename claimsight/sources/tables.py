@@ -115,3 +115,13 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, partition_column: str,
     """Read a database table in ``num_partitions`` parallel ranges of a numeric column."""
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
                            numPartitions=num_partitions, properties=properties or {})
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """Path a file stream can read for table ``name``: its folder, or, for a
+    single-file table, a pattern matching exactly that file (a stream source
+    must list a folder or pattern)."""
+    path = table_path(data_dir, name)
+    if os.path.isdir(path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
