@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..presets import LOCKOUT_SECONDS, LOCKOUT_THRESHOLD
+from ..session import ship_library
 
 _SEGMENT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -133,6 +134,7 @@ def lockout_replay(attempts: DataFrame, accounts: DataFrame, threshold: int = LO
         F.lit(None).cast("int").alias("failed_count"), F.lit(None).cast("timestamp").alias("locked_until"),
         F.lit(None).cast("int").alias("seconds_left"), F.lit(None).cast("int").alias("attempts_left"))
     segmented = anchor_segments(known, lock_seconds)
+    ship_library(attempts.sparkSession)
     replayed = (segmented.select("username", "segment", "event_id", "ts_us", "success")
                 .groupBy("username", "segment")
                 .applyInPandas(_replay_segment(threshold, lock_seconds * 1_000_000), _SEGMENT_SCHEMA))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.vectors import l2_normalize, norm
-from ..session import materialize
+from ..session import materialize, ship_library
 
 NEIGHBOR_SCHEMA = T.StructType([
     T.StructField("query_id", T.StringType()),
@@ -104,6 +104,28 @@ def _blocks(df: DataFrame, key: str, vec: str, n_blocks: int, prefix: str, part:
     return out
 
 
+def _best_per_row(scores: np.ndarray, k: int):
+    """Candidates that can be among the ``k`` best of each row once scores are
+    rounded to 6 decimals: everything within 2e-6 of the k-th best raw score
+    (rounding can only reorder scores that close). Returns row, column and
+    rounded score arrays; -inf entries are never candidates."""
+    nc = scores.shape[1]
+    kk = min(k, nc)
+    thr = np.partition(scores, nc - kk, axis=1)[:, nc - kk]
+    rows_i, cols_j = np.nonzero((scores >= (thr - 2e-6)[:, None]) & np.isfinite(scores))
+    return rows_i, cols_j, np.round(scores[rows_i, cols_j], 6)
+
+
+def _first_per_row(rows_i, cols_j, keys, c_rank, k: int):
+    """Keep the first ``k`` per row by rounded score descending, then id."""
+    order = np.lexsort((c_rank[cols_j], -keys, rows_i))
+    rows_i, cols_j, keys = rows_i[order], cols_j[order], keys[order]
+    first = np.r_[True, rows_i[1:] != rows_i[:-1]]
+    group_start = np.maximum.accumulate(np.where(first, np.arange(len(rows_i)), 0))
+    keep = (np.arange(len(rows_i)) - group_start) < k
+    return rows_i[keep], cols_j[keep], keys[keep]
+
+
 def _pair_top_k(k: int, exclude_self: bool):
     def run(batches):
         for pdf in batches:
@@ -120,27 +142,21 @@ def _pair_top_k(k: int, exclude_self: bool):
                 q = np.asarray(q_mat, dtype=np.float64).reshape(nq, dims)
                 c = np.asarray(c_mat, dtype=np.float64).reshape(nc, dims)
                 scores = q @ c.T
-                keys = np.round(scores, 6)
                 if exclude_self:
-                    same = q_ids[:, None] == c_ids[None, :]
-                    keys = np.where(same, -np.inf, keys)
-                kk = min(k, nc)
-                # Threshold per query row: the kk-th best rounded score; every
-                # candidate tied with it is kept so the id tie-break is exact.
-                thr = -np.partition(-keys, kk - 1, axis=1)[:, kk - 1]
-                rows_i, cols_j = np.nonzero((keys >= thr[:, None]) & np.isfinite(keys))
-                c_rank = np.argsort(np.argsort(c_ids.astype(str), kind="stable"), kind="stable")
-                order = np.lexsort((c_rank[cols_j], -keys[rows_i, cols_j], rows_i))
-                rows_i, cols_j = rows_i[order], cols_j[order]
-                first = np.r_[True, rows_i[1:] != rows_i[:-1]]
-                group_start = np.maximum.accumulate(np.where(first, np.arange(len(rows_i)), 0))
-                keep = (np.arange(len(rows_i)) - group_start) < kk
-                rows_i, cols_j = rows_i[keep], cols_j[keep]
+                    c_pos = {cid: j for j, cid in enumerate(c_ids)}
+                    for i, qid in enumerate(q_ids):
+                        j = c_pos.get(qid)
+                        if j is not None:
+                            scores[i, j] = -np.inf
+                rows_i, cols_j, keys = _best_per_row(scores, k)
+                c_rank = np.empty(nc, dtype=np.int64)
+                c_rank[np.argsort(c_ids.astype(str), kind="stable")] = np.arange(nc)
+                rows_i, cols_j, keys = _first_per_row(rows_i, cols_j, keys, c_rank, k)
                 out.append(pd.DataFrame({
                     "query_id": q_ids[rows_i].astype(str),
                     "neighbor_id": c_ids[cols_j].astype(str),
                     "score": scores[rows_i, cols_j],
-                    "score_key": keys[rows_i, cols_j],
+                    "score_key": keys,
                 }))
             if out:
                 yield pd.concat(out, ignore_index=True)
@@ -178,6 +194,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int = 5, key: str = "
     c_blocks = (_blocks(c, "id", "v", bc, "c", part)
                 .withColumn("q_blk", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
     pairs = q_blocks.join(c_blocks, ["q_blk"] + extra).select("q_ids", "q_mat", "c_ids", "c_mat")
+    ship_library(pairs.sparkSession)
     partial = pairs.mapInPandas(_pair_top_k(k, exclude_self), NEIGHBOR_SCHEMA)
     return top_k_per_query(partial, k, key)
 

@@ -71,3 +71,27 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Jobs with pandas steps run library functions on the executors; when the
+    package is not installed there, a zip of it is added to the context once
+    per session (written under the shared folder, which executors can reach).
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_dir(spark), f"pyfiles-{uuid.uuid4().hex[:12]}")
+    archive = shutil.make_archive(os.path.join(target, "claimsight"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

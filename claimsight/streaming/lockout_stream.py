@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..operators.lockout import replay_rows
 from ..presets import LOCKOUT_SECONDS, LOCKOUT_THRESHOLD
 from ..schemas import LOCKOUT_RESULT_SCHEMA, LOGIN_ATTEMPT_SCHEMA
+from ..session import ship_library
 
 _STATE_SCHEMA = T.StructType([
     T.StructField("count", T.LongType()),
@@ -97,6 +98,7 @@ def start_lockout_stream(attempts: DataFrame, accounts: DataFrame, out_dir: str,
                          threshold: int = LOCKOUT_THRESHOLD, lock_seconds: int = LOCKOUT_SECONDS,
                          delay_seconds: int = 600):
     """Start the stateful stream; returns the running query."""
+    ship_library(accounts.sparkSession)
     users = accounts.select("username").filter(F.col("username").isNotNull()).distinct()
     timely = (attempts.filter(F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {delay_seconds} SECONDS"))
               .withWatermark("received_at", f"{delay_seconds} seconds")
