@@ -16,7 +16,7 @@ def cents_total(c) -> Column:
     return F.sum(cents(c)).cast("decimal(18,2)")
 
 
-def values_at_ranks(df: DataFrame, column: str, ranks, max_collect: int = 200_000,
+def values_at_ranks(df: DataFrame, column: str, ranks, max_collect: int = 50_000,
                     buckets: int = 512) -> dict[int, float]:
     """Exact values at 1-based ``ranks`` among the non-NULL values of ``column``.
 
@@ -27,7 +27,9 @@ def values_at_ranks(df: DataFrame, column: str, ranks, max_collect: int = 200_00
     enough to fetch; a range made of one repeated value ends the search at
     once, so a value holding a third of all rows costs nothing extra.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    from ..session import materialize
+
+    values = materialize(df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull()))
     out: dict[int, float] = {}
     _select(values, sorted(set(ranks)), None, None, 0, out, max_collect, buckets)
     return out
@@ -74,11 +76,14 @@ def _select(values, ranks, lo, hi, below, out, max_collect, buckets):
 
 def exact_median(df: DataFrame, column: str, **kw) -> float | None:
     """Middle value, or the mean of the two middle values for an even count."""
-    n = df.filter(F.col(column).isNotNull()).count()
+    from ..session import materialize
+
+    values = materialize(df.select(F.col(column).cast("double").alias(column)).filter(F.col(column).isNotNull()))
+    n = values.count()
     if n == 0:
         return None
     k1, k2 = (n + 1) // 2, n // 2 + 1
-    vals = values_at_ranks(df, column, [k1, k2], **kw)
+    vals = values_at_ranks(values, column, [k1, k2], **kw)
     return (vals[k1] + vals[k2]) / 2.0
 
 

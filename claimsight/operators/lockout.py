@@ -70,11 +70,19 @@ def replay_rows(ts_us: np.ndarray, success: np.ndarray, threshold: int, lock_us:
     return outcome, counts, until, secs, left, (count, locked_until)
 
 
-def _replay_segment(threshold: int, lock_us: int):
+def _replay_segments(threshold: int, lock_us: int):
+    """Replay every segment in a batch of segments; each starts from a clean state."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts_us", "event_id"], kind="mergesort")
-        outcome, counts, until, secs, left, _ = replay_rows(
-            pdf["ts_us"].to_numpy(), pdf["success"].to_numpy(dtype=bool), threshold, lock_us)
+        pdf = pdf.sort_values(["username", "seg_ts", "seg_id", "ts_us", "event_id"], kind="mergesort",
+                              na_position="first")
+        keys = pdf[["username", "seg_ts", "seg_id"]].astype(str).agg("|".join, axis=1).to_numpy()
+        starts = np.r_[0, np.nonzero(keys[1:] != keys[:-1])[0] + 1, len(pdf)]
+        ts = pdf["ts_us"].to_numpy()
+        ok = pdf["success"].to_numpy(dtype=bool)
+        parts = [replay_rows(ts[a:b], ok[a:b], threshold, lock_us)[:5] for a, b in zip(starts[:-1], starts[1:])]
+        if not parts:
+            return pd.DataFrame(columns=[f.name for f in _SEGMENT_SCHEMA.fields])
+        outcome, counts, until, secs, left = (np.concatenate([p[i] for p in parts]) for i in range(5))
         return pd.DataFrame({
             "event_id": pdf["event_id"].to_numpy(),
             "outcome": outcome,
@@ -135,9 +143,15 @@ def lockout_replay(attempts: DataFrame, accounts: DataFrame, threshold: int = LO
         F.lit(None).cast("int").alias("seconds_left"), F.lit(None).cast("int").alias("attempts_left"))
     segmented = anchor_segments(known, lock_seconds)
     ship_library(attempts.sparkSession)
-    replayed = (segmented.select("username", "segment", "event_id", "ts_us", "success")
-                .groupBy("username", "segment")
-                .applyInPandas(_replay_segment(threshold, lock_seconds * 1_000_000), _SEGMENT_SCHEMA))
+    # Segments are independent, so many go to one pandas call: grouped by a hash
+    # bucket of (user, segment), a hot user's segments still spread out.
+    buckets = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    bucket = F.pmod(F.xxhash64("username", "segment.a_ts", "segment.a_id"), F.lit(buckets))
+    replayed = (segmented.select("username", F.col("segment.a_ts").alias("seg_ts"),
+                                 F.col("segment.a_id").alias("seg_id"), "event_id", "ts_us", "success",
+                                 bucket.alias("bucket"))
+                .groupBy("bucket")
+                .applyInPandas(_replay_segments(threshold, lock_seconds * 1_000_000), _SEGMENT_SCHEMA))
     result = known.select("event_id", "username", "ts", "success").join(replayed, "event_id").select(
         "event_id", "username", "ts", "success", "outcome", "failed_count",
         F.timestamp_micros("locked_until_us").alias("locked_until"), "seconds_left", "attempts_left")
