@@ -98,29 +98,30 @@ def anchor_segments(known: DataFrame, lock_seconds: int) -> DataFrame:
     """Add ``segment``: the (ts_us, event_id) of the latest anchor at or before
     each attempt of its user (NULL before the first anchor).
 
-    Anchors are found with an equi-join on (user, time bucket of the lock
-    length); segment numbers come from windows over (user, day) plus a carry
-    of each day's last anchor, so no window spans a user's whole history.
+    A success is an anchor when the user's latest failure before it (in
+    (ts, event_id) order) is more than the lock length earlier. That latest
+    failure comes from running maxima over (user, lock-length time bucket)
+    plus a carry of the previous bucket's last failure; segment numbers come
+    the same way over (user, day). No window spans a user's whole history and
+    no (success, failure) pairs are formed.
     """
     lock_us = lock_seconds * 1_000_000
-    fails = (known.filter(~F.col("success"))
-             .select("username", F.col("ts_us").alias("f_ts"), F.col("event_id").alias("f_id"),
-                     F.explode(F.array(F.floor(F.col("ts_us") / lock_us),
-                                       F.floor(F.col("ts_us") / lock_us) + 1)).alias("bucket")))
-    succ = known.filter(F.col("success")).select("username", "ts_us", "event_id",
-                                                  F.floor(F.col("ts_us") / lock_us).alias("bucket"))
-    blocked = (succ.join(fails, ["username", "bucket"])
-               .filter((F.col("f_ts") >= F.col("ts_us") - lock_us)
-                       & ((F.col("f_ts") < F.col("ts_us"))
-                          | ((F.col("f_ts") == F.col("ts_us")) & (F.col("f_id") < F.col("event_id")))))
-               .select("username", "event_id").distinct())
-    anchors = succ.join(blocked, ["username", "event_id"], "left_anti").select(
-        "username", "event_id", F.lit(True).alias("is_anchor"))
-    marked = known.join(anchors, ["username", "event_id"], "left")
-    key = F.when(F.col("is_anchor"), F.struct(F.col("ts_us").alias("a_ts"), F.col("event_id").alias("a_id")))
+    order = ["ts_us", "event_id"]
+    fail_key = F.when(~F.col("success"), F.struct(F.col("ts_us").alias("f_ts"), F.col("event_id").alias("f_id")))
+    marked = known.withColumn("fbucket", F.floor(F.col("ts_us") / lock_us)).withColumn("fkey", fail_key)
+    upto = Window.partitionBy("username", "fbucket").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                                   Window.currentRow)
+    marked = marked.withColumn("last_fail_here", F.max("fkey").over(upto))
+    prev = (marked.groupBy("username", "fbucket").agg(F.max("fkey").alias("prev_fail"))
+            .withColumn("fbucket", F.col("fbucket") + 1))
+    marked = marked.join(prev, ["username", "fbucket"], "left")
+    last_fail = F.coalesce(F.col("last_fail_here.f_ts"), F.col("prev_fail.f_ts"))
+    is_anchor = F.col("success") & (last_fail.isNull() | (last_fail < F.col("ts_us") - lock_us))
+    key = F.when(is_anchor, F.struct(F.col("ts_us").alias("a_ts"), F.col("event_id").alias("a_id")))
     day = F.floor(F.col("ts_us") / 86_400_000_000)
-    marked = marked.withColumn("day", day).withColumn("akey", key)
-    in_day = Window.partitionBy("username", "day").orderBy("ts_us", "event_id").rowsBetween(
+    marked = (marked.withColumn("day", day).withColumn("akey", key)
+              .drop("fbucket", "fkey", "last_fail_here", "prev_fail"))
+    in_day = Window.partitionBy("username", "day").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     marked = marked.withColumn("day_anchor", F.max("akey").over(in_day))
     per_day = marked.groupBy("username", "day").agg(F.max("akey").alias("last_anchor"))
@@ -128,7 +129,7 @@ def anchor_segments(known: DataFrame, lock_seconds: int) -> DataFrame:
     carry = per_day.withColumn("carry", F.max("last_anchor").over(before)).select("username", "day", "carry")
     return (marked.join(carry, ["username", "day"], "left")
             .withColumn("segment", F.coalesce("day_anchor", "carry"))
-            .drop("is_anchor", "akey", "day_anchor", "carry", "day"))
+            .drop("akey", "day_anchor", "carry", "day"))
 
 
 def lockout_replay(attempts: DataFrame, accounts: DataFrame, threshold: int = LOCKOUT_THRESHOLD,
