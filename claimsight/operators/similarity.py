@@ -191,9 +191,15 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int = 5, key: str = "
     bq = max(1, math.ceil(nq_rows / block_rows))
     bc = max(1, math.ceil(nc_rows / block_rows))
     q_blocks = _blocks(q, "id", "v", bq, "q", part)
-    c_blocks = (_blocks(c, "id", "v", bc, "c", part)
-                .withColumn("q_blk", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    pairs = q_blocks.join(c_blocks, ["q_blk"] + extra).select("q_ids", "q_mat", "c_ids", "c_mat")
+    c_blocks = _blocks(c, "id", "v", bc, "c", part)
+    if part:
+        # Every block pair inside one part: an equi-join on the part value.
+        pairs = q_blocks.join(c_blocks, part)
+    else:
+        # Every block pair: each candidate block is listed once per query block.
+        c_blocks = c_blocks.withColumn("q_blk", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
+        pairs = q_blocks.join(c_blocks, "q_blk")
+    pairs = pairs.select("q_ids", "q_mat", "c_ids", "c_mat")
     ship_library(pairs.sparkSession)
     partial = pairs.mapInPandas(_pair_top_k(k, exclude_self), NEIGHBOR_SCHEMA)
     return top_k_per_query(partial, k, key)
