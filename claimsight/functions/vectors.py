@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,18 +43,45 @@ def md5_uint32(c) -> Column:
     return F.conv(F.substring(F.md5(_c(c)), 1, 8), 16, 10).cast("long")
 
 
+def _hash_texts(texts, dim: int):
+    import hashlib
+
+    import regex
+
+    token = regex.compile(r"[\p{L}\p{N}]+")
+    out = []
+    for text in texts:
+        if text is None:
+            out.append(None)
+            continue
+        counts = [0.0] * dim
+        for tok in token.findall(text.lower()):
+            counts[int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % dim] += 1.0
+        size = sum(x * x for x in counts) ** 0.5
+        out.append([x / size for x in counts] if size > 0 else counts)
+    return out
+
+
 def hashed_text_vector(text, dim: int = 64) -> Column:
     """Bag-of-words vector: lower-case, split into runs of letters and digits,
     count each token into bucket md5(token) mod ``dim``, scale to unit length.
 
     A lexical (not semantic) encoder that needs no model files, so it runs
-    anywhere and sends nothing off the cluster. Tokens are hashed once per
-    row; the counts are folded into a ``dim``-long array.
+    anywhere and sends nothing off the cluster. Tokenising and hashing run in
+    an Arrow-batched pandas function: the same work as JVM array lambdas, which
+    run interpreted, at a fraction of the cost.
     """
-    tokens = F.regexp_extract_all(F.lower(_c(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
-    buckets = F.transform(tokens, lambda t: F.pmod(md5_uint32(t), F.lit(dim)))
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    counted = F.aggregate(buckets, zeros,
-                          lambda acc, b: F.transform(acc, lambda x, i: x + F.when(i == b, 1.0).otherwise(0.0)),
-                          _unit)
-    return counted
+    from pyspark.sql import SparkSession
+    from pyspark.sql.functions import pandas_udf
+
+    from ..session import ship_library
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_library(active)
+
+    @pandas_udf("array<double>")
+    def encode(texts: pd.Series) -> pd.Series:
+        return pd.Series(_hash_texts(texts.tolist(), dim))
+
+    return encode(_c(text))

@@ -25,24 +25,28 @@ def values_at_ranks(df: DataFrame, column: str, ranks, max_collect: int = 50_000
     piece with one small aggregation and keep the piece holding the wanted
     rank. Only range summaries reach the driver until the final piece is small
     enough to fetch; a range made of one repeated value ends the search at
-    once, so a value holding a third of all rows costs nothing extra.
+    once, so a value holding a third of all rows costs nothing extra. Large
+    inputs are checkpointed first so each pass rereads written files.
     """
     from ..session import materialize
 
-    values = materialize(df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull()))
+    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    n, mn, mx = values.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
+    if n > max_collect and mn != mx:
+        values = materialize(values)
     out: dict[int, float] = {}
-    _select(values, sorted(set(ranks)), None, None, 0, out, max_collect, buckets)
+    _select(values, sorted(set(ranks)), None, None, 0, out, max_collect, buckets, (n, mn, mx))
     return out
 
 
-def _select(values, ranks, lo, hi, below, out, max_collect, buckets):
+def _select(values, ranks, lo, hi, below, out, max_collect, buckets, stats=None):
     v = F.col("v")
     sub = values
     if lo is not None:
         sub = sub.filter(v > F.lit(lo))
     if hi is not None:
         sub = sub.filter(v <= F.lit(hi))
-    n, mn, mx = sub.agg(F.count(F.lit(1)), F.min(v), F.max(v)).first()
+    n, mn, mx = stats if stats is not None else sub.agg(F.count(F.lit(1)), F.min(v), F.max(v)).first()
     if n == 0:
         return
     if mn == mx:
@@ -76,14 +80,11 @@ def _select(values, ranks, lo, hi, below, out, max_collect, buckets):
 
 def exact_median(df: DataFrame, column: str, **kw) -> float | None:
     """Middle value, or the mean of the two middle values for an even count."""
-    from ..session import materialize
-
-    values = materialize(df.select(F.col(column).cast("double").alias(column)).filter(F.col(column).isNotNull()))
-    n = values.count()
+    n = df.filter(F.col(column).isNotNull()).count()
     if n == 0:
         return None
     k1, k2 = (n + 1) // 2, n // 2 + 1
-    vals = values_at_ranks(values, column, [k1, k2], **kw)
+    vals = values_at_ranks(df, column, [k1, k2], **kw)
     return (vals[k1] + vals[k2]) / 2.0
 
 
