@@ -126,38 +126,49 @@ def _first_per_row(rows_i, cols_j, keys, c_rank, k: int):
     return rows_i[keep], cols_j[keep], keys[keep]
 
 
-def _pair_top_k(k: int, exclude_self: bool):
+def _top_rows(scores, q_ids, c_ids, k: int, exclude_self: bool) -> pd.DataFrame:
+    nc = len(c_ids)
+    if exclude_self:
+        c_pos = {cid: j for j, cid in enumerate(c_ids)}
+        for i, qid in enumerate(q_ids):
+            j = c_pos.get(qid)
+            if j is not None:
+                scores[i, j] = -np.inf
+    rows_i, cols_j, keys = _best_per_row(scores, k)
+    c_rank = np.empty(nc, dtype=np.int64)
+    c_rank[np.argsort(c_ids.astype(str), kind="stable")] = np.arange(nc)
+    rows_i, cols_j, keys = _first_per_row(rows_i, cols_j, keys, c_rank, k)
+    return pd.DataFrame({
+        "query_id": q_ids[rows_i].astype(str),
+        "neighbor_id": c_ids[cols_j].astype(str),
+        "score": scores[rows_i, cols_j],
+        "score_key": keys,
+    })
+
+
+def _pair_top_k(k: int, exclude_self: bool, mirror: bool = False):
+    """Per block pair, the best candidates of each query row; with ``mirror``
+    (a self-join computed for one triangle of block pairs) also the best of
+    each candidate row against the query block, from the same product."""
     def run(batches):
         for pdf in batches:
             out = []
-            for q_ids, q_mat, c_ids, c_mat in zip(pdf["q_ids"], pdf["q_mat"], pdf["c_ids"], pdf["c_mat"]):
-                q_ids = np.asarray(q_ids, dtype=object)
-                c_ids = np.asarray(c_ids, dtype=object)
+            for row in pdf.itertuples(index=False):
+                q_ids = np.asarray(row.q_ids, dtype=object)
+                c_ids = np.asarray(row.c_ids, dtype=object)
                 nq, nc = len(q_ids), len(c_ids)
                 if nq == 0 or nc == 0:
                     continue
-                dims = len(q_mat) // nq
-                if dims == 0 or len(c_mat) != nc * dims:
+                dims = len(row.q_mat) // nq
+                if dims == 0 or len(row.c_mat) != nc * dims:
                     continue
-                q = np.asarray(q_mat, dtype=np.float64).reshape(nq, dims)
-                c = np.asarray(c_mat, dtype=np.float64).reshape(nc, dims)
+                q = np.asarray(row.q_mat, dtype=np.float64).reshape(nq, dims)
+                c = np.asarray(row.c_mat, dtype=np.float64).reshape(nc, dims)
                 scores = q @ c.T
-                if exclude_self:
-                    c_pos = {cid: j for j, cid in enumerate(c_ids)}
-                    for i, qid in enumerate(q_ids):
-                        j = c_pos.get(qid)
-                        if j is not None:
-                            scores[i, j] = -np.inf
-                rows_i, cols_j, keys = _best_per_row(scores, k)
-                c_rank = np.empty(nc, dtype=np.int64)
-                c_rank[np.argsort(c_ids.astype(str), kind="stable")] = np.arange(nc)
-                rows_i, cols_j, keys = _first_per_row(rows_i, cols_j, keys, c_rank, k)
-                out.append(pd.DataFrame({
-                    "query_id": q_ids[rows_i].astype(str),
-                    "neighbor_id": c_ids[cols_j].astype(str),
-                    "score": scores[rows_i, cols_j],
-                    "score_key": keys,
-                }))
+                other = scores.T.copy() if mirror and row.q_blk != row.c_blk else None
+                out.append(_top_rows(scores, q_ids, c_ids, k, exclude_self))
+                if other is not None:
+                    out.append(_top_rows(other, c_ids, q_ids, k, exclude_self))
             if out:
                 yield pd.concat(out, ignore_index=True)
     return run
@@ -181,7 +192,8 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int = 5, key: str = "
     extra = [part] if part else []
     q = materialize(queries.select(F.col(key).cast("string").alias("id"),
                                    F.col(vec).cast("array<double>").alias("v"), *extra))
-    c = q if candidates is queries else materialize(candidates.select(
+    self_join = candidates is queries
+    c = q if self_join else materialize(candidates.select(
         F.col(key).cast("string").alias("id"), F.col(vec).cast("array<double>").alias("v"), *extra))
     nq_rows, nc_rows = q.count(), c.count()
     if nq_rows == 0 or nc_rows == 0:
@@ -189,7 +201,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int = 5, key: str = "
             T.StructField(key, T.StringType()), T.StructField("rank", T.IntegerType()),
             T.StructField("neighbor_id", T.StringType()), T.StructField("score", T.DoubleType())]))
     bq = max(1, math.ceil(nq_rows / block_rows))
-    bc = max(1, math.ceil(nc_rows / block_rows))
+    bc = bq if self_join else max(1, math.ceil(nc_rows / block_rows))
     q_blocks = _blocks(q, "id", "v", bq, "q", part)
     c_blocks = _blocks(c, "id", "v", bc, "c", part)
     if part:
@@ -197,11 +209,14 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int = 5, key: str = "
         pairs = q_blocks.join(c_blocks, part)
     else:
         # Every block pair: each candidate block is listed once per query block.
+        # A self-join needs only one triangle; each product serves both blocks.
         c_blocks = c_blocks.withColumn("q_blk", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
         pairs = q_blocks.join(c_blocks, "q_blk")
-    pairs = pairs.select("q_ids", "q_mat", "c_ids", "c_mat")
+        if self_join:
+            pairs = pairs.filter(F.col("q_blk") <= F.col("c_blk"))
+    pairs = pairs.select("q_blk", "c_blk", "q_ids", "q_mat", "c_ids", "c_mat")
     ship_library(pairs.sparkSession)
-    partial = pairs.mapInPandas(_pair_top_k(k, exclude_self), NEIGHBOR_SCHEMA)
+    partial = pairs.mapInPandas(_pair_top_k(k, exclude_self, mirror=self_join and not part), NEIGHBOR_SCHEMA)
     return top_k_per_query(partial, k, key)
 
 
