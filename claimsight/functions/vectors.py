@@ -32,6 +32,18 @@ def l2_normalize(v) -> Column:
     return F.element_at(F.transform(F.array(_c(v)), _unit), 1)
 
 
+def mean_pool(token_vectors, mask) -> Column:
+    """Masked mean of token vectors (``array<array<double>>`` and ``array<int>``),
+    the divisor floored at 1e-9, as sentence encoders pool their token outputs."""
+    tv, m = _c(token_vectors), _c(mask)
+    dims = F.size(F.element_at(tv, 1))
+    weight = F.greatest(F.aggregate(m, F.lit(0.0), lambda acc, x: acc + x.cast("double")), F.lit(1e-9))
+    weighted = F.zip_with(tv, m, lambda v, w: F.transform(v, lambda x: x * w.cast("double")))
+    summed = F.transform(F.sequence(F.lit(0), dims - 1),
+                         lambda i: F.aggregate(weighted, F.lit(0.0), lambda acc, v: acc + F.element_at(v, i + 1)))
+    return F.when(dims > 0, F.transform(summed, lambda x: x / weight))
+
+
 def inner_product(a, b) -> Column:
     """Sum of element-wise products, accumulated left to right."""
     return F.aggregate(F.zip_with(_c(a), _c(b), lambda x, y: x.cast("double") * y.cast("double")),

@@ -70,3 +70,10 @@ def test_l2_and_hashed_vectors(spark):
     assert len(vecs[0]) == 64 and abs(sum(x * x for x in vecs[0]) - 1) < 1e-9
     assert max(vecs[0]) > 0.8  # the repeated token dominates
     assert vecs[1] == [0.0] * 64
+
+
+def test_mean_pool_masks_padding(spark):
+    from claimsight.functions.vectors import mean_pool
+    df = spark.createDataFrame([([[1.0, 2.0], [3.0, 4.0], [9.0, 9.0]], [1, 1, 0])],
+                               "tv array<array<double>>, m array<int>")
+    assert df.select(mean_pool("tv", "m")).first()[0] == [2.0, 3.0]
