@@ -216,10 +216,10 @@ PREPARE_SEARCH_TEXT_SQL = (
 
 
 def prepare_search_text(spark: SparkSession, data_dir: str, name: str = "claims_cleaned") -> DataFrame:
-    """Publish the cleaned claims, then add the retrieval passage to the stored table."""
+    """Publish the cleaned claims of ``data_dir``, then add the retrieval
+    passage to the stored table (written to a new version, then repointed)."""
     root = os.path.join(shared_dir(spark), "tables")
-    if not spark.catalog.tableExists(name):
-        publish_claims_table(spark, data_dir, name, root)
+    publish_claims_table(spark, data_dir, name, root)
     enriched = enrich_table(name, spark, root, {"search_text": search_text()})
     return enriched.select("claim_id", "search_text")
 
