@@ -19,11 +19,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Fact tables that are spread over the cluster when they arrive in too few scan splits.
+FACT_TABLES = ("claims_raw", "claim_vectors", "login_attempts", "questions", "sql_log")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than half the cluster's cores
+    (a small table stored as one file) so the per-row work uses every core.
+    Large tables already arrive in many splits and are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
     """Read one stored table, optionally projecting to ``columns``."""
     df = spark.read.parquet(table_path(data_dir, name))
     if columns:
         df = df.select(*columns)
+    if name in FACT_TABLES:
+        df = spread(df)
     return df
 
 
