@@ -16,7 +16,7 @@ def cents_total(c) -> Column:
     return F.sum(cents(c)).cast("decimal(18,2)")
 
 
-def values_at_ranks(df: DataFrame, column: str, ranks, max_collect: int = 50_000,
+def values_at_ranks(df: DataFrame, column: str, ranks, max_collect: int = 250_000,
                     buckets: int = 512) -> dict[int, float]:
     """Exact values at 1-based ``ranks`` among the non-NULL values of ``column``.
 

@@ -1,4 +1,4 @@
-"""Reports over current claims, reference checks, and table publishing.
+"""Reports over current claims, dangling-id checks, and table publishing.
 
 Reports that join claims to a dimension first aggregate the claims down to
 one row per join key (provider or patient), so a provider or patient holding
