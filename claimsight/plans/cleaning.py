@@ -248,3 +248,17 @@ def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def merge_claim_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of every claim after merging all landed records."""
     return merge_batch(None, read_claims_raw(spark, data_dir))
+
+
+REVIEW_QUEUE_BY_SOURCE_FILE_SQL = (
+    f"WITH {q.validated_ctes()} SELECT source_file, count(*)::BIGINT AS records, "
+    "count(review_reason)::BIGINT AS review_rows, count(review_reason) / count(*) AS review_share "
+    "FROM tagged GROUP BY source_file")
+
+
+def review_queue_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records and review-queue rows per landing file, to find
+    submitters whose files are often incomplete."""
+    return (validated_claims(spark, data_dir).groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("records"), F.count("review_reason").alias("review_rows"))
+            .withColumn("review_share", (F.col("review_rows") / F.col("records")).cast("double")))

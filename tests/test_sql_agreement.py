@@ -24,6 +24,7 @@ CASES = [
     (cleaning.standardize_valid_claims, cleaning.STANDARDIZE_VALID_CLAIMS_SQL),
     (cleaning.status_distribution, cleaning.STATUS_DISTRIBUTION_SQL),
     (cleaning.merge_claim_resubmissions, cleaning.MERGE_CLAIM_RESUBMISSIONS_SQL),
+    (cleaning.review_queue_by_source_file, cleaning.REVIEW_QUEUE_BY_SOURCE_FILE_SQL),
     (queries.claims_under_amount, queries.CLAIMS_UNDER_AMOUNT_SQL),
     (queries.claims_amount_between, queries.CLAIMS_AMOUNT_BETWEEN_SQL),
     (queries.claims_status_in, queries.CLAIMS_STATUS_IN_SQL),
