@@ -237,3 +237,22 @@ CLAIMS_CSV_ROUND_TRIP_SQL = (
     f"WITH {q.normalized_claims_cte()} SELECT "
     + ", ".join(f"CASE WHEN {c} = '' THEN NULL ELSE {c} END AS {c}" for c in CLAIM_COLUMNS)
     + " FROM norm")
+
+
+LATE_ARRIVALS_BY_MONTH_SQL = (
+    f"WITH {_CUR}, d AS (SELECT submission_date, DATE '1970-01-01' + "
+    "CAST(epoch_us(received_at) // 86400000000 AS INTEGER) AS received_day FROM cur) "
+    "SELECT CAST(date_trunc('month', received_day) AS DATE) AS month, count(*)::BIGINT AS claims, "
+    "count(*) FILTER (WHERE received_day - submission_date >= 30)::BIGINT AS late_claims, "
+    "count(*) FILTER (WHERE received_day - submission_date >= 30) / count(*) AS late_share FROM d GROUP BY 1")
+
+
+def late_arrivals_by_month(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Per month of arrival (UTC): current claims and those landing ``days`` or
+    more after submission, for following up on late resubmissions."""
+    received_day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    late = F.datediff(received_day, F.col("submission_date")) >= days
+    return (current_clean_claims(spark, data_dir)
+            .groupBy(F.trunc(received_day, "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("claims"), F.count(F.when(late, 1)).alias("late_claims"))
+            .withColumn("late_share", (F.col("late_claims") / F.col("claims")).cast("double")))
