@@ -256,3 +256,21 @@ def late_arrivals_by_month(spark: SparkSession, data_dir: str, days: int = 30) -
             .groupBy(F.trunc(received_day, "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("claims"), F.count(F.when(late, 1)).alias("late_claims"))
             .withColumn("late_share", (F.col("late_claims") / F.col("claims")).cast("double")))
+
+
+TOP_PATIENTS_BY_CLAIMS_SQL = (
+    f"WITH {_CUR}, agg AS (SELECT patient_id, count(*) AS claims, "
+    "CAST(sum(CAST(round(claim_amount, 2) AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_amount FROM cur "
+    "GROUP BY patient_id) SELECT CAST(row_number() OVER (ORDER BY claims DESC, patient_id) AS INTEGER) AS rank, "
+    "patient_id, claims::BIGINT AS claims, total_amount FROM agg ORDER BY claims DESC, patient_id LIMIT 10")
+
+
+def top_patients_by_claims(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` patients with the most current claims, with their billed totals,
+    to watch the patients that skew every per-patient job."""
+    from .queries import top_n
+
+    per_patient = (current_clean_claims(spark, data_dir).groupBy("patient_id")
+                   .agg(F.count(F.lit(1)).alias("claims"), cents_total("claim_amount").alias("total_amount")))
+    ranked = top_n(per_patient, [F.col("claims").desc(), F.col("patient_id").asc()], n)
+    return ranked.select(F.col("rank").cast("int"), "patient_id", "claims", "total_amount")

@@ -39,6 +39,7 @@ CASES = [
     (analytics.decision_time_by_status, analytics.DECISION_TIME_BY_STATUS_SQL),
     (analytics.monthly_claim_volume, analytics.MONTHLY_CLAIM_VOLUME_SQL),
     (analytics.late_arrivals_by_month, analytics.LATE_ARRIVALS_BY_MONTH_SQL),
+    (analytics.top_patients_by_claims, analytics.TOP_PATIENTS_BY_CLAIMS_SQL),
     (analytics.claims_by_patient_gender, analytics.CLAIMS_BY_PATIENT_GENDER_SQL),
     (analytics.fill_amount_median, analytics.FILL_AMOUNT_MEDIAN_SQL),
     (analytics.classifier_feature_text, analytics.CLASSIFIER_FEATURE_TEXT_SQL),
