@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -73,25 +74,21 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set = set()
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``.
 
-    Jobs with pandas steps run library functions on the executors; when the
-    package is not installed there, a zip of it is added to the context once
-    per session (written under the shared folder, which executors can reach).
+    Jobs with pandas steps run library functions on the executors. A zip of the
+    package is added to the context once per session; Spark sends it to every
+    executor. The zip's folder goes when this process ends.
     """
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import shutil
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), f"pyfiles-{uuid.uuid4().hex[:12]}")
-    archive = shutil.make_archive(os.path.join(target, "claimsight"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    folder = tempfile.TemporaryDirectory(prefix="claimsight-code-")
+    sc.addPyFile(shutil.make_archive(os.path.join(folder.name, "claimsight"), "zip",
+                                     root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir)))
+    _SHIPPED[sc.applicationId] = folder
