@@ -89,7 +89,8 @@ def _first_windows(rows: DataFrame, length: int) -> DataFrame:
                 [_repeat(batch.column("key"), windows), _joined(windows, pa.int64()), _joined(starts, pa.int32())],
                 ["key", "window", "start"])
 
-    windows = map_batches(rows.select("key", "text", "anchors"), find, "key long, window long, start int")
+    # the same columns as in the last step, so that both share one shuffle of the texts
+    windows = map_batches(rows.select("doc_id", "key", "text", "anchors"), find, "key long, window long, start int")
     earliest = windows.groupBy("window").agg(F.min_by("start", "key").alias("start"), F.min("key").alias("key"))
     return earliest.groupBy("key").agg(F.collect_list("start").alias("firsts"))
 
@@ -130,5 +131,5 @@ def _cut(rows: DataFrame, length: int) -> DataFrame:
                  pa.array([b" ".join(k) for k in left], pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return map_batches(rows.select("doc_id", "text", "anchors", "firsts"), cut,
+    return map_batches(rows.select("doc_id", "key", "text", "anchors", "firsts"), cut,
                        "doc_id long, n_words long, n_removed long, kept_text string")
