@@ -102,8 +102,9 @@ class ToxicityModel:
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's decision value of each word (letters and digits only)."""
         values = np.full(len(words), self.bias, np.float32)
-        for rows, cells, weights in subsequences(words, self.alphabet):
-            values[rows] += (self.table[cells] * weights).sum(axis=1)
+        for start in range(0, len(words), 2048):
+            for rows, cells, weights in subsequences(words[start:start + 2048], self.alphabet):
+                values[start + rows] += (self.table[cells] * weights).sum(axis=1)
         return values
 
     def learn(self, found: set[str]) -> None:
@@ -113,9 +114,7 @@ class ToxicityModel:
         new = [w for w in found if w not in self.known]
         parts = [pieces(w) for w in new]
         distinct = list({p for ps in parts for p in ps if len(p) > 2})
-        values = {}
-        for i in range(0, len(distinct), 2048):
-            values.update(zip(distinct[i:i + 2048], self.margins(distinct[i:i + 2048]).tolist()))
+        values = dict(zip(distinct, self.margins(distinct).tolist()))
         self.known.update((w, max((values.get(p, self.bias) for p in ps), default=self.bias))
                           for w, ps in zip(new, parts))
 
@@ -175,7 +174,7 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 150) -> Toxicity
         plane = _squared_hinge(inputs, labels, cost)
         model = ToxicityModel(marks, alphabet, _collapse(marks, root @ plane[:-1], alphabet), float(plane[-1]),
                               np.ones(2), 0.0)
-        rest = sorted(set(common) - set(others) - set(insults))
+        rest = sorted({w for w in common if good[w] > 1} - set(others) - set(insults))
         others = others + [rest[i] for i in np.argsort(-model.margins(rest), kind="stable")[:1500]]
     model.slopes, model.offset = _logistic(np.array([model.worst(candidates(t)) for t in texts]), toxic)
     model.known = {}
