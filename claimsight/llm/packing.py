@@ -10,8 +10,10 @@ attention within the piece.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,30 +25,53 @@ from claimsight.llm.words import map_batches
 
 LINEAR, QUADRATIC = 1.0, 1 / 2048  # cost of a token, and of a pair of tokens of one piece
 GROUP_TOKENS = 1 << 21  # tokens packed together; bounds a task's memory
-CACHED = 300_000  # words whose ids a worker remembers
+CACHED = 800_000  # words whose ids a worker remembers
 
 
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit numbers, each distinct word encoded once.
 
-    Only for tokenizers that never join text across white space.
+    Only for tokenizers that never join text across white space, nor a letter with the full stop or comma after it.
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.split(" ") for t in texts]
+        parts = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED:
-            self.known.clear()
-        new = list({w for p in parts for w in p if w not in self.known})
-        for start in range(0, len(new), 4096):
-            some = new[start:start + 4096]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+            self.known = {}
+        known = self.known
+        new = set().union(*parts).difference(known)
+        ended = [w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
+        new.difference_update(ended)
+        new.update(w[:-1] for w in ended if w[:-1] not in known)
+        self._learn([*new, ".", ","])
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1]]
+        return [b"".join(map(known.__getitem__, p)) for p in parts]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words many at a time, divided by a sign of its own token."""
+        mark, = self.tokenizer.encode("|", add_special_tokens=False).ids
+        for word in (w for w in words if "|" in w):
+            self.known[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        words = [w for w in words if "|" not in w]
+        for start in range(0, len(words), 2048):
+            some = words[start:start + 2048]
+            ids = np.array(self.tokenizer.encode(" | ".join(some), add_special_tokens=False).ids, "<u4")
+            marks = (np.flatnonzero(ids == mark) * 4).tolist()
+            found = ids.tobytes()
+            self.known.update((w, found[a:b]) for w, a, b in zip(some, [0, *(m + 4 for m in marks)], [*marks, len(found)]))
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per worker process, whose known words serve all its tasks."""
+    return WordTokenizer(definition)
 
 
 def sequence_sizes(tokens: int, length: int) -> np.ndarray:
@@ -96,14 +121,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     names = names if with_ids else names[:-1]
 
     def batches_of_pieces(batches):
-        words, first = WordTokenizer(tokenizer), TaskContext.get().partitionId() << 33
+        words, first = shared_tokenizer(tokenizer), TaskContext.get().partitionId() << 33
         end = array("I", [end_id]).tobytes()
         ids, tokens = ([], []), 0
         for batch in batches:
             rows = batch.column("doc_id").to_pylist()
             texts = batch.column("text").to_pylist()
-            for at in range(0, len(rows), 256):
-                for doc_id, found in zip(rows[at:at + 256], words.encode([t or "" for t in texts[at:at + 256]])):
+            for at in range(0, len(rows), 1024):
+                for doc_id, found in zip(rows[at:at + 1024], words.encode([t or "" for t in texts[at:at + 1024]])):
                     ids[0].append(doc_id)
                     ids[1].append(found + end)
                     tokens += len(ids[1][-1]) // 4
