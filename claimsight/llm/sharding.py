@@ -58,13 +58,13 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     """
     docs = docs.select("doc_id", "lang", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
                        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"))
-    docs = materialize(docs)
+    docs = materialize(docs.withColumn("position", F.monotonically_increasing_id()))
     points = _points(docs).withColumns({"first": F.lit(0), "shards": F.lit(shards)})
     for _ in range((shards - 1).bit_length()):
         points = materialize(points)
         points = _split(points)
     rows = docs.join(points.select("text_crc32", "size", F.col("first").alias("shard")), ["text_crc32", "size"])
-    return _numbered(rows.select("doc_id", "size", "text_crc32", "shard"))
+    return _numbered(rows.select("doc_id", "size", "text_crc32", "shard", "position"))
 
 
 def _split(points: DataFrame) -> DataFrame:
@@ -84,8 +84,7 @@ def _split(points: DataFrame) -> DataFrame:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Number the rows of each shard without gaps: per stored partition first, then shifted by the partitions before."""
-    rows = materialize(rows.withColumn("position", F.monotonically_increasing_id()))
+    """Number the rows of each shard without gaps: per partition of the scan first, then shifted by the partitions before."""
     rows = rows.withColumn("part", F.shiftright("position", 33))
     counts = rows.groupBy("shard", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
