@@ -2,90 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def cents(c) -> Column:
-    """An amount rounded to cents as decimal(18,2), so sums are exact."""
+    """An amount rounded to cents as decimal(18,2), so sums are exact.
+
+    An amount of 10^16 or more can only be a typing error; it counts as missing.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, 2).cast("decimal(18,2)")
+    return F.round(c, 2).try_cast("decimal(18,2)")
 
 
 def cents_total(c) -> Column:
     return F.sum(cents(c)).cast("decimal(18,2)")
 
 
-def values_at_ranks(df: DataFrame, column: str, ranks, max_collect: int = 250_000,
-                    buckets: int = 512) -> dict[int, float]:
-    """Exact values at 1-based ``ranks`` among the non-NULL values of ``column``.
+def exact_median(df: DataFrame, column: str) -> float | None:
+    """Middle value, or the mean of the two middle values for an even count; None without values.
 
-    Distributed selection: while the candidate range holds more than
-    ``max_collect`` values, split it at approximate quantiles, count each
-    piece with one small aggregation and keep the piece holding the wanted
-    rank. Only range summaries reach the driver until the final piece is small
-    enough to fetch; a range made of one repeated value ends the search at
-    once, so a value holding a third of all rows costs nothing extra. Large
-    inputs are checkpointed first so each pass rereads written files.
+    Equal values are counted first and the distinct ones dealt out by range.
+    The partitions' totals tell which of them hold the middle; only the one or
+    two middle values reach the driver.
     """
-    from ..session import materialize
-
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n, mn, mx = values.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
-    if n > max_collect and mn != mx:
-        values = materialize(values)
-    out: dict[int, float] = {}
-    _select(values, sorted(set(ranks)), None, None, 0, out, max_collect, buckets, (n, mn, mx))
-    return out
-
-
-def _select(values, ranks, lo, hi, below, out, max_collect, buckets, stats=None):
-    v = F.col("v")
-    sub = values
-    if lo is not None:
-        sub = sub.filter(v > F.lit(lo))
-    if hi is not None:
-        sub = sub.filter(v <= F.lit(hi))
-    n, mn, mx = stats if stats is not None else sub.agg(F.count(F.lit(1)), F.min(v), F.max(v)).first()
-    if n == 0:
-        return
-    if mn == mx:
-        for r in ranks:
-            out[r] = mn
-        return
-    if n <= max_collect:
-        ordered = [row[0] for row in sub.orderBy("v").collect()]
-        for r in ranks:
-            out[r] = ordered[r - below - 1]
-        return
-    probs = [i / buckets for i in range(1, buckets)]
-    approx = sub.agg(F.percentile_approx(v, probs, 10_000)).first()[0]
-    # The smallest value and the midpoint are always cuts, so every piece is
-    # strictly smaller than the range and the search always progresses.
-    cuts = sorted(set(float(c) for c in approx) | {float(mn), (float(mn) + float(mx)) / 2.0})
-    cuts = [c for c in cuts if mn <= c < mx]
-    cut_array = F.array(*[F.lit(float(c)) for c in cuts])
-    piece = F.size(F.filter(cut_array, lambda x: x < v))
-    counts = dict(sub.groupBy(piece.alias("p")).count().collect())
-    start = below
-    for p in range(len(cuts) + 1):
-        size = counts.get(p, 0)
-        inside = [r for r in ranks if start < r <= start + size]
-        if inside:
-            p_lo = cuts[p - 1] if p > 0 else lo
-            p_hi = cuts[p] if p < len(cuts) else hi
-            _select(values, inside, p_lo, p_hi, start, out, max_collect, buckets)
-        start += size
-
-
-def exact_median(df: DataFrame, column: str, **kw) -> float | None:
-    """Middle value, or the mean of the two middle values for an even count."""
-    n = df.filter(F.col(column).isNotNull()).count()
-    if n == 0:
-        return None
-    k1, k2 = (n + 1) // 2, n // 2 + 1
-    vals = values_at_ranks(df, column, [k1, k2], **kw)
-    return (vals[k1] + vals[k2]) / 2.0
+    value = F.col(column).cast("double")
+    counts = df.select(value.alias("v")).where("v IS NOT NULL").groupBy("v").agg(F.count("*").alias("n"))
+    counts = materialize(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()))
+    totals = counts.groupBy("part").agg(F.sum("n").alias("n")).withColumn(
+        "below", F.sum("n").over(Window.orderBy("part")) - F.col("n"))
+    rows = totals.agg(F.sum("n").alias("rows"))
+    first, last = F.floor((F.col("rows") + 1) / 2), F.floor(F.col("rows") / 2) + 1
+    middle = totals.crossJoin(F.broadcast(rows)).where(
+        (F.col("below") < last) & (F.col("below") + F.col("n") >= first)).select("part", "below", first.alias("first"), last.alias("last"))
+    upto = F.col("below") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    inside = counts.join(middle, "part").withColumn("upto", upto)
+    found = inside.where((F.col("upto") >= F.col("first")) & (F.col("upto") - F.col("n") < F.col("last")))
+    low, high = found.agg(F.min("v"), F.max("v")).first()
+    return None if low is None else (low + high) / 2.0
 
 
 def fill_median(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:

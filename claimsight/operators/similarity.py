@@ -92,16 +92,19 @@ def vector_quality(vectors: DataFrame, known_keys: DataFrame, key: str = "claim_
     return out
 
 
-def _blocks(df: DataFrame, key: str, vec: str, n_blocks: int, prefix: str, part: str | None) -> DataFrame:
-    """Group vectors into hash blocks (within ``part`` when given): ids plus a
-    flat row-major matrix per block."""
-    rows = F.array_sort(F.collect_list(F.struct(F.col(key).alias("id"), F.col(vec).alias("v"))))
-    groups = [F.pmod(F.xxhash64(key), F.lit(n_blocks)).alias("blk")] + ([F.col(part)] if part else [])
-    out = (df.groupBy(*groups).agg(rows.alias("rows"))
-           .select(F.col("blk").alias(f"{prefix}_blk"), *([F.col(part)] if part else []),
-                   F.transform("rows", lambda r: r["id"]).alias(f"{prefix}_ids"),
-                   F.flatten(F.transform("rows", lambda r: r["v"])).alias(f"{prefix}_mat")))
-    return out
+def _blocks(df: DataFrame, sizes: DataFrame, groups: list[str], prefix: str) -> DataFrame:
+    """Deal vectors into hash blocks within their group: ids plus a flat
+    row-major matrix per block. ``sizes`` holds the number of blocks per group."""
+    rows = F.array_sort(F.collect_list(F.struct("id", "v")))
+    dealt = df.join(sizes, groups).withColumn("blk", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    return (dealt.groupBy("blk", *groups).agg(rows.alias("rows"))
+            .select(F.col("blk").alias(f"{prefix}_blk"), *groups,
+                    F.transform("rows", lambda r: r["id"]).alias(f"{prefix}_ids"),
+                    F.flatten(F.transform("rows", lambda r: r["v"])).alias(f"{prefix}_mat")))
+
+
+def _block_counts(df: DataFrame, groups: list[str], block_rows: int) -> DataFrame:
+    return df.groupBy(*groups).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
 
 
 def _best_per_row(scores: np.ndarray, k: int):
@@ -160,8 +163,6 @@ def _pair_top_k(k: int, exclude_self: bool, mirror: bool = False):
                 if nq == 0 or nc == 0:
                     continue
                 dims = len(row.q_mat) // nq
-                if dims == 0 or len(row.c_mat) != nc * dims:
-                    continue
                 q = np.asarray(row.q_mat, dtype=np.float64).reshape(nq, dims)
                 c = np.asarray(row.c_mat, dtype=np.float64).reshape(nc, dims)
                 scores = q @ c.T
@@ -185,38 +186,32 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int = 5, key: str = "
     own key. Keys must be unique on each side. With ``part``, candidates are
     only those sharing the query's value of that column.
 
-    Block counts come from the row counts, so a block holds about
-    ``block_rows`` vectors whatever the table size; work per task is bounded
-    by two blocks.
+    Vectors are only compared with others of their length; null and empty ones
+    have no neighbours. Every group (vector length, and value of ``part``) is
+    dealt into blocks of about ``block_rows`` vectors, so a small group is one
+    block and work per task is bounded by two blocks.
     """
-    extra = [part] if part else []
-    q = materialize(queries.select(F.col(key).cast("string").alias("id"),
-                                   F.col(vec).cast("array<double>").alias("v"), *extra))
+    groups = ["dims", part] if part else ["dims"]
+
+    def vectors(df: DataFrame) -> DataFrame:
+        v = F.col(vec).cast("array<double>")
+        rows = df.select(F.col(key).cast("string").alias("id"), v.alias("v"), F.size(v).alias("dims"), *groups[1:])
+        return materialize(rows.where("dims > 0"))
+
+    q = vectors(queries)
     self_join = candidates is queries
-    c = q if self_join else materialize(candidates.select(
-        F.col(key).cast("string").alias("id"), F.col(vec).cast("array<double>").alias("v"), *extra))
-    nq_rows, nc_rows = q.count(), c.count()
-    if nq_rows == 0 or nc_rows == 0:
-        return q.sparkSession.createDataFrame([], T.StructType([
-            T.StructField(key, T.StringType()), T.StructField("rank", T.IntegerType()),
-            T.StructField("neighbor_id", T.StringType()), T.StructField("score", T.DoubleType())]))
-    bq = max(1, math.ceil(nq_rows / block_rows))
-    bc = bq if self_join else max(1, math.ceil(nc_rows / block_rows))
-    q_blocks = _blocks(q, "id", "v", bq, "q", part)
-    c_blocks = _blocks(c, "id", "v", bc, "c", part)
-    if part:
-        # Every block pair inside one part: an equi-join on the part value.
-        pairs = q_blocks.join(c_blocks, part)
-    else:
-        # Every block pair: each candidate block is listed once per query block.
-        # A self-join needs only one triangle; each product serves both blocks.
-        c_blocks = c_blocks.withColumn("q_blk", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
-        pairs = q_blocks.join(c_blocks, "q_blk")
-        if self_join:
-            pairs = pairs.filter(F.col("q_blk") <= F.col("c_blk"))
-    pairs = pairs.select("q_blk", "c_blk", "q_ids", "q_mat", "c_ids", "c_mat")
+    c = q if self_join else vectors(candidates)
+    q_sizes = _block_counts(q, groups, block_rows)
+    q_blocks = _blocks(q, q_sizes, groups, "q")
+    c_blocks = _blocks(c, q_sizes if self_join else _block_counts(c, groups, block_rows), groups, "c")
+    # Each candidate block is listed once per query block of its group. A
+    # self-join needs only one triangle; each product serves both blocks.
+    c_blocks = c_blocks.join(q_sizes, groups).withColumn("q_blk", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    if self_join:
+        c_blocks = c_blocks.filter(F.col("q_blk") <= F.col("c_blk"))
+    pairs = q_blocks.join(c_blocks, ["q_blk", *groups]).select("q_blk", "c_blk", "q_ids", "q_mat", "c_ids", "c_mat")
     ship_library(pairs.sparkSession)
-    partial = pairs.mapInPandas(_pair_top_k(k, exclude_self, mirror=self_join and not part), NEIGHBOR_SCHEMA)
+    partial = pairs.mapInPandas(_pair_top_k(k, exclude_self, mirror=self_join), NEIGHBOR_SCHEMA)
     return top_k_per_query(partial, k, key)
 
 
@@ -258,12 +253,11 @@ def approx_knn(vectors: DataFrame, k: int = 5, key: str = "claim_id", vec: str =
     into one top-``k`` per vector. Work grows with n times the bucket size
     instead of n squared.
     """
-    first = vectors.select(F.size(vec).alias("d")).filter("d > 0").limit(1).collect()
-    if not first:
+    lengths = vectors.groupBy(F.size(vec).alias("d")).count().filter("d > 0").orderBy(F.desc("count"), "d").first()
+    if not lengths:
         return knn_join(vectors, vectors, k=k, key=key, vec=vec)
-    dims = first[0]["d"]
-    n = vectors.count()
-    bits = max(1, min(20, math.ceil(math.log2(max(2, n / bucket_rows)))))
+    dims = lengths["d"]  # vectors of another length share one bucket per table
+    bits = max(1, math.ceil(math.log2(max(2, lengths["count"] / bucket_rows))))
     hashed = vectors.select(key, vec, *[c.alias(f"h{t}") for t, c in
                                         enumerate(simhash_buckets(vec, dims, tables, bits, seed))])
     parts = []

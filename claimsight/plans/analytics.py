@@ -17,7 +17,7 @@ from ..functions.text import amount_text, date_text, labelled_sentence, render_v
 from ..operators.aggregates import approx_quantiles, cents_total, fill_median
 from ..presets import CLAIM_COLUMNS, FEATURE_TEXT_FIELDS, GENDER_VOCAB, SPECIALTY_VOCAB
 from ..schemas import RAW_CLAIM_SCHEMA
-from ..session import new_run_dir, shared_dir
+from ..session import job_dir, shared_dir
 from ..sources.tables import csv_scan, csv_sink, enrich_table, publish_table, read_table
 from ..operators.quality import normalize_nulls
 from . import sqltext as q
@@ -228,7 +228,7 @@ def claims_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export landed claim fields to headered CSV, read them back with the
     all-string schema and normalise placeholders."""
     raw = read_table(spark, data_dir, "claims_raw", list(CLAIM_COLUMNS))
-    folder = new_run_dir(spark, "claims-csv")
+    folder = job_dir(spark, "claims-csv", data_dir)
     csv_sink(raw, folder)
     return normalize_nulls(csv_scan(spark, folder, RAW_CLAIM_SCHEMA))
 

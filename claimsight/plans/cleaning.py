@@ -23,7 +23,8 @@ from ..presets import (
     SPECIALTY_VOCAB,
     STATUS_VOCAB,
 )
-from ..sources.tables import read_claims_raw, read_table
+from ..session import job_tag, tables_dir
+from ..sources.tables import publish_table, read_claims_raw, read_table
 from . import sqltext as q
 
 # ---------------------------------------------------------------- building blocks
@@ -72,17 +73,27 @@ VALIDATE_CLAIMS_SQL = f"WITH {q.validated_ctes()} SELECT * FROM tagged"
 
 
 def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row with its first failing review rule (NULL when valid)."""
-    return validated_claims(spark, data_dir)
+    """Every landed row with its first failing review rule (NULL when valid).
+
+    Valid rows are stored as table ``claims_valid`` and the others as
+    ``claims_review_queue``; the result is read back from both.
+    """
+    tagged = validated_claims(spark, data_dir)
+    valid, review = (publish_table(part, name, tables_dir(spark)) for part, name in
+                     zip(quality.split_review_queue(tagged), ("claims_valid", "claims_review_queue")))
+    stored, landed = valid.count() + review.count(), read_claims_raw(spark, data_dir).count()
+    if stored != landed:
+        raise RuntimeError(f"stored {stored} valid and review rows of {landed} landed ones")
+    return valid.withColumn("review_reason", F.lit(None).cast("string")).unionByName(review)
 
 
 CLAIMS_REVIEW_QUEUE_SQL = f"WITH {q.validated_ctes()} SELECT * FROM tagged WHERE review_reason IS NOT NULL"
 
 
 def claims_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows failing a required-field rule, with the reason."""
+    """Rows failing a required-field rule, with the reason, stored as table ``claims_review_queue``."""
     _, review = quality.split_review_queue(validated_claims(spark, data_dir))
-    return review
+    return publish_table(review, "claims_review_queue", tables_dir(spark))
 
 
 DENIED_WITHOUT_REASON_SQL = (
@@ -246,8 +257,13 @@ def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def merge_claim_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every claim after merging all landed records."""
-    return merge_batch(None, read_claims_raw(spark, data_dir))
+    """Merge the landed records into the stored current claims of ``data_dir``.
+
+    The first run makes the table; later ones add what has landed since.
+    """
+    name = f"current_claims_{job_tag(data_dir)}"
+    current = spark.table(name) if spark.catalog.tableExists(name) else None
+    return publish_table(merge_batch(current, read_claims_raw(spark, data_dir)), name, tables_dir(spark))
 
 
 REVIEW_QUEUE_BY_SOURCE_FILE_SQL = (

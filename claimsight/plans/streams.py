@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import new_run_dir
+from ..session import job_dir
 from ..sources.tables import read_table, stream_source
 from ..streaming.incremental import incremental_validate
 from ..streaming.lockout_stream import lockout_stream_to_end
@@ -17,8 +17,9 @@ INCREMENTAL_CLAIMS_LOAD_SQL = VALIDATE_CLAIMS_SQL
 
 def incremental_claims_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the landed claim records as a stream into the valid table and
-    the review queue, then read both back."""
-    run = new_run_dir(spark, "claims-stream")
+    the review queue, then read both back. A later run over the same folder
+    resumes from its checkpoint and takes only new files."""
+    run = job_dir(spark, "claims-stream", data_dir)
     return incremental_validate(spark, stream_source(data_dir, "claims_raw"), os.path.join(run, "out"),
                                 os.path.join(run, "checkpoint"))
 
@@ -26,7 +27,7 @@ def incremental_claims_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def lockout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the lockout rule to login attempts as a stream, with per-user
     state in the checkpoint, and return every emitted outcome."""
-    run = new_run_dir(spark, "lockout-stream")
+    run = job_dir(spark, "lockout-stream", data_dir)
     accounts = read_table(spark, data_dir, "accounts", ["username"])
     return lockout_stream_to_end(spark, stream_source(data_dir, "login_attempts"), accounts,
                                  os.path.join(run, "out"), os.path.join(run, "checkpoint"))

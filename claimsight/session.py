@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -63,6 +64,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the shared folder that all runs of a job over one input share."""
+    return os.path.join(shared_dir(spark), f"{name}-{job_tag(source)}")
+
+
+def tables_dir(spark: SparkSession) -> str:
+    """Where published tables keep their versions."""
+    return os.path.join(shared_dir(spark), "tables")
+
+
+def job_tag(source: str) -> str:
+    """A short name for an input path."""
+    return hashlib.md5(source.rstrip("/").encode()).hexdigest()[:12]
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read from there.
 

@@ -19,27 +19,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Fact tables that are spread over the cluster when they arrive in too few scan splits.
-FACT_TABLES = ("claims_raw", "claim_vectors", "login_attempts", "questions", "sql_log")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than half the cluster's cores
-    (a small table stored as one file) so the per-row work uses every core.
-    Large tables already arrive in many splits and are left as they are."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
     """Read one stored table, optionally projecting to ``columns``."""
     df = spark.read.parquet(table_path(data_dir, name))
     if columns:
         df = df.select(*columns)
-    if name in FACT_TABLES:
-        df = spread(df)
     return df
 
 
@@ -50,43 +34,27 @@ def read_claims_raw(spark: SparkSession, data_dir: str, with_landing: bool = Tru
     return df.select(*[F.col(c).cast("string") if c in CLAIM_COLUMNS else F.col(c) for c in cols])
 
 
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table in full."""
-    return spark.table(name)
-
-
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def publish_table(df: DataFrame, name: str, root: str, expect_rows: int | None = None) -> DataFrame:
-    """Store ``df`` as catalog table ``name``, replacing any earlier version atomically.
+    """Store ``df`` under the catalog name ``name``, replacing any earlier version atomically.
 
-    The rows are written to a fresh version folder under ``root``; only when
-    the write has completed is the table pointed at it (a metadata change),
-    so readers see either the previous version or the new one, never a
-    partial write. Re-running with the same input yields the same table, not
-    a doubled one. The stored rows are read back and counted.
+    The rows become a new table of their own under ``root`` and are counted;
+    only then is ``name``, a view, pointed at it. Readers see either the
+    previous version or the new one, each with its own columns, never a
+    partial write. Re-running with the same input yields the same rows, not
+    doubled ones. Earlier versions stay on disk for queries that still read them.
     """
     spark = df.sparkSession
-    location = os.path.join(root, name, f"v-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(location)
-    if spark.catalog.tableExists(name):
-        known = {f.name for f in spark.table(name).schema.fields}
-        added = [f for f in df.schema.fields if f.name not in known]
-        if added:
-            # Readers of the old version see the new columns as NULL until the switch.
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({cols})")
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {_quote(name)}")
-    else:
-        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
-    stored = spark.table(name)
-    rows = stored.count()
+    version = f"{name}_{uuid.uuid4().hex[:16]}"
+    df.write.format("parquet").option("path", os.path.join(root, name, version)).saveAsTable(version)
+    rows = spark.table(version).count()
     if expect_rows is not None and rows != expect_rows:
         raise RuntimeError(f"{name}: stored {rows} rows, expected {expect_rows}")
-    return stored
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
+    return spark.table(name)
 
 
 def enrich_table(name: str, spark: SparkSession, root: str, columns: dict) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 
-from claimsight.operators.aggregates import exact_median, values_at_ranks
+from claimsight.operators.aggregates import exact_median
 from claimsight.operators.lockout import lockout_replay, replay_rows
 
 T0 = dt.datetime(2024, 1, 1)
@@ -54,13 +54,10 @@ def test_segmented_replay_equals_sequential(spark):
             assert got[e] == (o, c)
 
 
-def test_exact_median_small_and_distributed(spark):
-    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
-    assert exact_median(df, "x") == 2.5
+def test_exact_median(spark):
     rng = np.random.default_rng(2)
-    values = np.concatenate([rng.normal(size=5000), np.full(3000, 0.25)])
-    big = spark.createDataFrame([(float(v),) for v in values], "x double")
-    ranks = [1, 4000, 4001, 8000]
-    got = values_at_ranks(big, "x", ranks, max_collect=300, buckets=16)
-    ordered = np.sort(values)
-    assert [got[r] for r in ranks] == [ordered[r - 1] for r in ranks]
+    spread = np.concatenate([rng.normal(size=501), np.full(300, 0.25)])
+    for values in ([1.0, 2.0, 3.0, 10.0], [5.0], [1.0, 1.0, 1.0, 9.0], spread.tolist(), spread.tolist()[1:]):
+        df = spark.createDataFrame([(v,) for v in [*values, None]], "x double").repartition(4)
+        assert exact_median(df, "x") == float(np.median(values))
+    assert exact_median(df.where("x IS NULL"), "x") is None
