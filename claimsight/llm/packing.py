@@ -25,7 +25,7 @@ from claimsight.llm.words import map_batches
 
 LINEAR, QUADRATIC = 1.0, 1 / 2048  # cost of a token, and of a pair of tokens of one piece
 GROUP_TOKENS = 1 << 21  # tokens packed together; bounds a task's memory
-CACHED = 1_500_000  # words whose ids a worker remembers
+CACHED = 1_000_000  # words whose ids a worker remembers
 
 
 class WordTokenizer:

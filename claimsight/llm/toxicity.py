@@ -138,7 +138,8 @@ def _word_counts(texts: list[str], toxic: np.ndarray) -> tuple[Counter, Counter]
         if len(seen.intersection(marks)) < 2:
             counts[0 if label else 1].update({p for w in candidates(text) for p in pieces(w) if len(p) > 2})
         seen.update(marks)
-    return counts
+    bad, good = counts
+    return bad, Counter({w: n for w, n in good.items() if n > 1 or w in bad})  # others teach nothing
 
 
 def _surprise(bad: int, good: int, share: float) -> float:
