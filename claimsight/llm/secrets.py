@@ -104,8 +104,8 @@ class SecretTagger:
     def decode(self, emissions: np.ndarray) -> np.ndarray:
         """The best tag sequence."""
         tags = np.zeros(len(emissions), np.int64)
-        # the most that a tag's transitions on both sides can gain over those of "outside"
-        gains = (self.moves - self.moves[:, :1]).max(axis=0) + (self.moves - self.moves[:1]).max(axis=1)
+        # the most that a tag's transitions can gain over those of "outside", on each side; none at an end of the text
+        gains = (self.moves - self.moves[:, :1]).max(axis=0).clip(0) + (self.moves - self.moves[:1]).max(axis=1).clip(0)
         open_ = np.flatnonzero((emissions + gains)[:, BEGIN:].max(axis=1) >= emissions[:, OUTSIDE])
         for run in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1):
             if len(run):
