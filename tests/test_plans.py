@@ -15,7 +15,7 @@ def test_cleaning_plans_have_no_python(spark, small_dir):
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    text = plan_text(analytics.claims_per_provider(spark, small_dir))
-    assert "ReadSchema: struct<provider_id:string>" in text or "provider_id" in text
+    rates = plan_text(analytics.denial_rate_by_specialty(spark, small_dir))
+    assert "ReadSchema: struct<provider_id:string,specialty:string>" in rates
     gender = plan_text(cleaning.standardize_gender(spark, small_dir))
     assert "name" not in gender.split("ReadSchema")[1].split("\n")[0]
