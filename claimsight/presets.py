@@ -108,6 +108,26 @@ DIAGNOSIS_VOCAB = {
     "oncology case": "Cancer",
 }
 
+# Further spellings that only the condition report maps.
+EXTRA_DIAGNOSIS_VOCAB = {
+    "type 2 diabetes": "Type 2 Diabetes",
+    "diabtes": "Type 2 Diabetes",
+    "hypertensoin": "Hypertension",
+    "reactive airway disease": "Asthma",
+    "sars-cov-2": "COVID-19",
+    "carcinoma": "Cancer",
+}
+
+# ICD-10 codes and the conditions they stand for.
+CODE_CONDITIONS = {
+    "E11.9": "Type 2 Diabetes",
+    "I10": "Hypertension",
+    "J45.909": "Asthma",
+    "U07.1": "COVID-19",
+    "C80.1": "Cancer",
+    "I25.10": "Heart Disease",
+}
+
 DENIAL_REASON_VOCAB = {
     "missing docs": "Missing documentation",
     "missing documentation": "Missing documentation",
