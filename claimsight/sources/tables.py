@@ -38,7 +38,8 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def publish_table(df: DataFrame, name: str, root: str, expect_rows: int | None = None) -> DataFrame:
+def publish_table(df: DataFrame, name: str, root: str, expect_rows: int | None = None,
+                  partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Store ``df`` under the catalog name ``name``, replacing any earlier version atomically.
 
     The rows become a new table of their own under ``root`` and are counted;
@@ -49,7 +50,8 @@ def publish_table(df: DataFrame, name: str, root: str, expect_rows: int | None =
     """
     spark = df.sparkSession
     version = f"{name}_{uuid.uuid4().hex[:16]}"
-    df.write.format("parquet").option("path", os.path.join(root, name, version)).saveAsTable(version)
+    writer = df.write.format("parquet").option("path", os.path.join(root, name, version))
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(version)
     rows = spark.table(version).count()
     if expect_rows is not None and rows != expect_rows:
         raise RuntimeError(f"{name}: stored {rows} rows, expected {expect_rows}")

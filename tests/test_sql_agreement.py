@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimsight.plans import analytics, cleaning, lockout, modeling, queries, questions, vectors
+from claimsight.plans import analytics, cleaning, history, lockout, modeling, queries, questions, vectors
 
 from .frames import assert_same
 
@@ -58,10 +58,14 @@ CASES = [
     (questions.extract_question_diagnosis, questions.EXTRACT_QUESTION_DIAGNOSIS_SQL),
     (questions.normalize_questions, questions.NORMALIZE_QUESTIONS_SQL),
     (questions.question_match_totals, questions.QUESTION_MATCH_TOTALS_SQL),
+    (questions.period_question_totals, questions.PERIOD_QUESTION_TOTALS_SQL),
     (questions.question_top_matches, questions.QUESTION_TOP_MATCHES_SQL),
     (questions.build_answer_context, questions.BUILD_ANSWER_CONTEXT_SQL),
     (questions.screen_generated_sql, questions.SCREEN_GENERATED_SQL_SQL),
     (questions.sql_verdict_counts, questions.SQL_VERDICT_COUNTS_SQL),
+    (history.build_claim_history, history.BUILD_CLAIM_HISTORY_SQL),
+    (history.reconcile_review_queue, history.RECONCILE_REVIEW_QUEUE_SQL),
+    (history.claim_status_alerts, history.CLAIM_STATUS_ALERTS_SQL),
     (lockout.lockout_replay, lockout.LOCKOUT_REPLAY_SQL),
     (lockout.lockout_summary, lockout.LOCKOUT_SUMMARY_SQL),
 ]
