@@ -231,9 +231,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     def score(batches):
         for batch in batches:
-            worst = []
-            for text in batch.column("text").to_pylist():
-                worst.append(model.worst(candidates(text)))
+            texts, worst = batch.column("text").to_pylist(), []
+            for start in range(0, len(texts), 32):  # new words of several texts are scored together
+                found = [candidates(text) for text in texts[start:start + 32]]
+                words = set().union(*found)
+                if not words <= model.known.keys():
+                    model.learn(words)
+                worst.extend(map(model.worst, found))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.probabilities(worst))],
                                              ["row", "toxicity"])
 
