@@ -37,7 +37,7 @@ LOOSE = {
     "phone": r"(?<![0-9+])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-]{1,2}[0-9]{2,6}){2,4}(?![0-9])",
 }
 # A cheap test that a text can hold a match of either pattern at all.
-POSSIBLE = {"email": r"@|\(at\)|\[at\]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20.-]{10}", "phone": r"[0-9]{2}[^0-9][^A-Za-z]"}
+POSSIBLE = {"email": r"@|\(at\)|\[at\]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20.-]{10}", "phone": r"\+[0-9]|[0-9]{2}[^0-9][^A-Za-z]"}
 SPAN = "struct<start: int, end: int, value: string, before: string, after: string>"
 CONTEXT = 24  # characters on either side that the trees see
 CUES = r"(?i)mail|phone|tel|fax|mobile|call|card|visa|credit|account|contact|address|server|host"

@@ -7,7 +7,8 @@ from claimsight.llm import pii
 
 SAFE = ["", None, "no data here", "a@b", "1.2.3", "+12", "x" * 5000, "9" * 4000, "a.b+c@d-e.f.g_h@i.j", "@@ a@b.c@d.e",
         "300.1.2.3 255.255.0.010", "4111 1111-1111 1111 and 4111111111111112", "+1 (415) 555-2671x", "é😀 jo@mail.example é +49 30 1234567",
-        "tel 4111111111111111 4111111111111111", "mail me at jo (at) example.org", "1.2.3.4.5.6.7.8"]
+        "tel 4111111111111111 4111111111111111", "mail me at jo (at) example.org", "1.2.3.4.5.6.7.8",
+        "call +4915112345678 today", "call +4915112345678"]
 
 
 def luhn(digits):
