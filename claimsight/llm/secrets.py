@@ -217,7 +217,7 @@ def _marginals(scores: np.ndarray, moves: np.ndarray, real: np.ndarray) -> tuple
 
 
 def fit_secrets(docs: DataFrame, sample: int = 20_000, windows: int = 4000) -> SecretTagger:
-    """Train on at most ``windows`` windows from about ``sample`` documents."""
+    """Train on at most ``windows`` distinct windows from about ``sample`` documents."""
     def extract(batches):
         for batch in batches:
             found = [w for t in batch.column("text").to_pylist() if t for w in training_windows(t)]
@@ -226,7 +226,7 @@ def fit_secrets(docs: DataFrame, sample: int = 20_000, windows: int = 4000) -> S
                  pa.array([w[2] for w in found], pa.int32())], ["tokens", "tags", "level"])
 
     found = map_batches(document_share(docs.select("text"), sample), extract, "tokens array<string>, tags array<int>, level int")
-    rows = found.orderBy(F.xxhash64("tokens", "tags"), "tokens").limit(windows).collect()
+    rows = found.distinct().orderBy(F.xxhash64("tokens", "tags"), "tokens").limit(windows).collect()
     return train([(r["tokens"], r["tags"], r["level"]) for r in rows])
 
 

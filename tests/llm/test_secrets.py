@@ -44,3 +44,11 @@ def test_tagger_learns_the_context(spark):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secrets.find_secrets(docs, secrets.fit_secrets(docs)).count() == 0
+
+
+def test_copies_of_a_text_teach_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(secrets, "train", seen.extend)
+    texts = training_texts()[:20]
+    secrets.fit_secrets(spark.createDataFrame([(t,) for t in texts + texts[1:2] * 300], "text string"))
+    assert len(seen) == len(set(map(str, seen))) > 10
