@@ -6,7 +6,7 @@ fail a check or run into each other, numbers without a country code. Boosted
 trees judge those by format and context. They learn from the corpus itself,
 where spans that pass all checks stand for personal data and look-alikes that
 fail one stand for the rest; the threshold is the lowest at which nearly all
-selected spans of a set-aside part are right. The trees are applied as plain
+selected values of a set-aside part are right. The trees are applied as plain
 column expressions, so texts are never shuffled.
 """
 
@@ -118,31 +118,51 @@ def _nested(node):
     return int(split.featureIndex()), float(split.threshold()), _nested(node.leftChild()), _nested(node.rightChild())
 
 
-def fit_spans(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> SpanModel | None:
-    """Learn from the fixed-format matches of about ``sample`` documents; None where they teach nothing."""
-    text = F.col("text")
-    rows = document_share(docs.select("text"), sample)
+def _judged(docs: DataFrame, aside: bool) -> DataFrame:
+    """(kind, value, features, label) of the matches of fixed formats in ``docs(text, ...)``.
+
+    A quarter of the distinct values is set ``aside`` from training; only those or only the others are returned.
+    """
+    wanted = lambda s: (F.pmod(F.xxhash64(s["value"]), F.lit(4)) == 0) == F.lit(aside)
     found = F.flatten(F.array(*(F.transform(
-        located(text, FIXED[k], POSSIBLE[k]),
-        lambda s: F.struct(_features(k, s).alias("features"), passes(k, s["value"]).cast("double").alias("label"),
-                                (F.pmod(F.xxhash64(s["value"]), F.lit(4)) == 0).alias("aside"))) for k in KINDS)))
-    spans = rows.select(F.explode(found).alias("span")).select("span.*")
-    spans = materialize(spans.select("label", "aside", *(F.col("features")[i].alias(f"f{i}") for i in range(FEATURES))))
-    if spans.where("NOT aside").select("label").distinct().count() < 2:
+        F.filter(located(F.col("text"), FIXED[k], POSSIBLE[k]), wanted),
+        lambda s: F.struct(F.lit(k).alias("kind"), s["value"].alias("value"), _features(k, s).alias("features"),
+                           passes(k, s["value"]).cast("double").alias("label"))) for k in KINDS)))
+    # a plain explode would search every text twice, first to filter out those without a match
+    return docs.select(F.explode_outer(found).alias("span")).where("span IS NOT NULL").select("span.*")
+
+
+def fit_spans(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> SpanModel | None:
+    """Learn from fixed-format matches; None where they teach nothing.
+
+    The trees see those of about ``sample`` documents. The threshold comes from the set-aside values of all documents.
+    """
+    spans = _judged(document_share(docs, sample), aside=False)
+    spans = materialize(spans.select("label", *(F.col("features")[i].alias(f"f{i}") for i in range(FEATURES))))
+    if spans.select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=[f"f{i}" for i in range(FEATURES)], outputCol="features")
-    fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(vectors.transform(spans.where("NOT aside")).select("label", "features"))
+    fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(vectors.transform(spans).select("label", "features"))
     trees = [(w, _nested(t._call_java("rootNode"))) for w, t in zip(fitted.treeWeights, fitted.trees)]
     model = SpanModel(trees, 2.0)
-    features = F.array(*(f"f{i}" for i in range(FEATURES)))
-    bins = (spans.where("aside").groupBy(F.floor(model.score(features) * 100).alias("bin"))
-            .agg(F.count("*").alias("n"), F.sum("label").alias("right")).orderBy(F.desc("bin")).collect())
-    taken = right = 0
+    model.threshold = _threshold(_judged(docs, aside=True), model, precision)
+    return model
+
+
+def _threshold(spans: DataFrame, model: SpanModel, precision: float) -> float:
+    """The lowest score at which the share ``precision`` of the selected values is right; 2 if there is none.
+
+    Every distinct value counts once, at its highest score, however often it is copied.
+    """
+    values = (spans.select("kind", "value", "label", F.floor(model.score(F.col("features")) * 100).alias("bin"))
+              .groupBy("kind", "value").agg(F.max("bin").alias("bin"), F.max("label").alias("label")))
+    bins = values.groupBy("bin").agg(F.count("*").alias("n"), F.sum("label").alias("right")).orderBy(F.desc("bin")).collect()
+    threshold, taken, right = 2.0, 0, 0
     for bin_, n, good in bins:
         taken, right = taken + n, right + good
         if right >= precision * taken:
-            model.threshold = bin_ / 100
-    return model
+            threshold = bin_ / 100
+    return threshold
 
 
 def _overlap(a: Column, b: Column) -> Column:

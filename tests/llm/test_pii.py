@@ -51,3 +51,11 @@ def test_redaction_keeps_everything_else(spark):
     assert [tuple(r) for r in pii.redact(docs, None).collect()] == [
         (1, "é [EMAIL], [PHONE] and [IP]!", 5), (None, None, None), (2, "clean", 5)]
     assert pii.fit_spans(docs.limit(0)) is None and pii.redact(docs.limit(0), None).count() == 0
+
+
+def test_copies_do_not_move_the_threshold(spark):
+    aside = spark.range(256, 999).selectExpr("concat('10.20.10.', id) v").where("pmod(xxhash64(v), 4) = 0").first()["v"]
+    right = [f"10.20.{i}.{j}" for i in (10, 11, 12) for j in range(100, 256)]
+    values = right + [f"7000.8000.9000.1{i}00" for i in range(60)] + [aside] * 500
+    docs = spark.createDataFrame([(f"server {v} is up",) for v in values], "text string")
+    assert pii.fit_spans(docs).threshold <= 1
