@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from claimsight.llm import (decontaminate, embeddings, packing, pii, quality, secrets, sharding, simhash, substrings, toxicity)
+from claimsight.llm import (decontaminate, embeddings, manifest, packing, pii, quality, secrets, sharding, simhash, substrings,
+                            toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,3 +109,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier: word counts and the hash of what is left."""
     kept = substrings.remove_repeats(_table(spark, data_dir, "documents"), length=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest's root and every document's proof, tried on a copy in which every seventh document was altered.
+
+    The altered documents, chosen by their id, state one character more than they have; their proofs must fail.
+    """
+    docs = _table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = lambda n_chars: manifest.leaf_hash(*(n_chars if f == "n_chars" else F.col(f) for f in fields))
+    altered = F.when(_fold(F.col("doc_id"), 7) == 0, leaf(F.col("n_chars") + 1))
+    proofs = manifest.merkle_proofs(docs, leaf(F.col("n_chars")), F.col("lang"), F.col("doc_id"),
+                                    [F.col("doc_id"), altered.alias("altered")])
+    folded = proofs.select("row.doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("path")).alias("proof_sha256"),
+                           manifest.fold(F.coalesce("row.altered", "leaf"), F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
