@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from claimsight.llm import (decontaminate, embeddings, manifest, packing, pii, quality, secrets, sharding, simhash, substrings,
-                            toxicity)
+from claimsight.llm import (decontaminate, embeddings, lexical, manifest, packing, pii, quality, secrets, sharding, simhash,
+                            substrings, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -125,3 +125,8 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = proofs.select("row.doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("path")).alias("proof_sha256"),
                            manifest.fold(F.coalesce("row.altered", "leaf"), F.col("path")).alias("folded_root"))
     return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by the weight of their common terms."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 10)
