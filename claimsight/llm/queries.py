@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from claimsight.llm import (decontaminate, embeddings, lexical, manifest, packing, pii, quality, secrets, sharding, simhash,
-                            substrings, toxicity)
+                            substrings, suffixes, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -130,3 +130,9 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, by the weight of their common terms."""
     return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 10)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 400 bytes or more that occur anywhere else: byte counts and the hash of what is left."""
+    left = suffixes.remove_shared(_table(spark, data_dir, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
