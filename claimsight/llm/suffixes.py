@@ -24,7 +24,8 @@ from pyspark.sql.types import StructType
 from claimsight.llm.words import MULTIPLIER, map_batches, scramble, texts
 from claimsight.session import materialize
 
-HEAD = 64  # bytes by which suffixes are put in order
+HEAD = 64  # bytes by which suffixes are compared
+PLAIN = 16  # bytes stored as they are; a hash of the first HEAD bytes stands for the rest
 SLICE = 1 << 20  # windows hashed at a time
 LONGEST = 1024  # windows around one suffix; repetitive text is cut into several
 PART = 4096  # suffixes of one beginning compared in one go
@@ -83,7 +84,8 @@ def kept_suffixes(data: bytes, ends: np.ndarray, length: int):
         first, after, text = (np.repeat(c, pieces) for c in (first, after, text))
         first = first + rank * LONGEST
         shift = base - starts[docs[text]]
-        yield docs[text], first + shift, np.minimum(first + LONGEST, after) - 1 + shift, part[head[:, None] + np.arange(size)]
+        heads = np.hstack([part[head[:, None] + np.arange(min(PLAIN, size))], hashes[head].view(np.uint8).reshape(-1, 8)])
+        yield docs[text], first + shift, np.minimum(first + LONGEST, after) - 1 + shift, heads
 
 
 def _bytes_column(rows: np.ndarray) -> pa.Array:
