@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from claimsight.llm.words import MULTIPLIER, map_batches, scramble, texts
+from claimsight.llm.words import MULTIPLIER, list_column, map_batches, scramble, texts
 from claimsight.session import materialize
 
 HEAD = 64  # bytes by which suffixes are compared
@@ -155,20 +155,42 @@ def repeated_windows(data: bytes, sizes: np.ndarray, length: int):
     return starts[order], one, two, np.append(False, same & (two[1:] == two[:-1]))
 
 
-def _compare(pieces: DataFrame, length: int) -> DataFrame:
-    """Spans of repeated windows among pieces of text with the same group and part.
+NUMBERS = ["starts", "stops", "ones", "twos", "counts"]
+PACKED = f"group long, bucket long, {', '.join(f'{c} array<long>' for c in NUMBERS)}, keys array<binary>"
 
-    Where a group has several parts, each distinct window also gives a row with its hashes
-    and the number of times it occurs in the part.
-    """
-    names = ["key", "start", "stop", "one", "two", "n"]
 
-    def result(key, start, stop, one=None, two=None, n=None):
-        size = len(start)
-        fill = lambda c, kind: pa.nulls(size, kind) if c is None else pa.array(c, kind)
-        return pa.RecordBatch.from_arrays([key, pa.array(start, pa.int64()), fill(stop, pa.int64()), fill(one, pa.int64()),
-                                           fill(two, pa.int64()), fill(n, pa.int64())], names)
+def _packed(group: int, bucket: int, keys: pa.Array, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row of PACKED; columns left out are empty."""
+    lists = [list_column([columns.get(c, np.zeros(0))], np.int64) for c in NUMBERS]
+    keys = pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys)
+    return pa.RecordBatch.from_arrays([pa.array([group]), pa.array([bucket]), *lists, keys],
+                                      ["group", "bucket", *NUMBERS, "keys"])
+
 
+def _grouped(df: DataFrame, by: tuple[str, str], size, handle, schema) -> DataFrame:
+    """Call ``handle`` with lists of rows that hold all rows equal in ``by`` together, and more of them up to COMPARED_BYTES."""
+    def run(batches):
+        rows, total, last = [], 0, None
+        for batch in batches:
+            for row in batch.to_pylist():
+                group = row[by[0]], row[by[1]]
+                if total >= COMPARED_BYTES and group != last:
+                    yield from handle(rows)
+                    rows, total = [], 0
+                rows.append(row)
+                total, last = total + size(row), group
+        if rows:
+            yield from handle(rows)
+
+    return map_batches(df.repartition(*by).sortWithinPartitions(*by), run, schema)
+
+
+def _compare(pieces: DataFrame, length: int) -> DataFrame:
+    """Compare the windows of pieces of text with the same group and part.
+
+    Rows with ``stops`` list spans of repeated windows. Where a group has several parts, the distinct windows
+    of each are passed on with their hashes and counts, in as many buckets as there are parts.
+    """
     def spans(rows):
         sizes = np.array([len(r["piece"]) for r in rows])
         at, one, two, again = repeated_windows(b"".join(r["piece"] for r in rows), sizes, length)
@@ -179,35 +201,50 @@ def _compare(pieces: DataFrame, length: int) -> DataFrame:
         edges = np.flatnonzero(np.diff(repeated, prepend=False))
         first, after = edges[::2], edges[1::2]
         piece = np.searchsorted(ends, first, "right")
-        yield result(keys.take(pa.array(piece)), first + shift[piece], after - 1 + length + shift[piece])
-        divided = np.array([r["divided"] for r in rows])
-        if divided.any():
-            distinct = np.flatnonzero(~again)
-            n, at = np.diff(np.append(distinct, len(again))), at[distinct]
-            piece = np.searchsorted(ends, at, "right")
-            own = np.flatnonzero(divided[piece])
-            yield result(keys.take(pa.array(piece[own])), (at + shift[piece])[own], None,
-                         one[distinct][own].view(np.int64), two[distinct][own].view(np.int64), n[own])
-
-    def compare(batches):
-        rows, size, last = [], 0, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                group = row["group"], row["part"]
-                if size >= COMPARED_BYTES and group != last:
-                    yield from spans(rows)
-                    rows, size = [], 0
-                rows.append(row)
-                size, last = size + len(row["piece"]), group
+        yield _packed(rows[0]["group"], -1, keys.take(pa.array(piece)), starts=first + shift[piece],
+                      stops=after - 1 + length + shift[piece])
+        groups, parts = (np.array([r[c] for r in rows]) for c in ("group", "parts"))
+        if (parts == 1).all():
+            return
+        distinct = np.flatnonzero(~again)
+        counts, at = np.diff(np.append(distinct, len(again))), at[distinct]
+        piece = np.searchsorted(ends, at, "right")
+        bucket = (one[distinct] % parts[piece].astype(np.uint64)).astype(np.int64)
+        order = np.lexsort((bucket, groups[piece]))
+        order = order[parts[piece][order] > 1]
+        group, bucket = groups[piece][order], bucket[order]
+        for own in np.split(np.arange(len(order)), np.flatnonzero((np.diff(group) != 0) | (np.diff(bucket) != 0)) + 1):
+            some = order[own]
+            yield _packed(int(group[own[0]]), int(bucket[own[0]]), keys.take(pa.array(piece[some])),
+                          starts=(at + shift[piece])[some], ones=one[distinct][some].view(np.int64),
+                          twos=two[distinct][some].view(np.int64), counts=counts[some])
+
+    return _grouped(pieces, ("group", "part"), lambda row: len(row["piece"]), spans, PACKED)
+
+
+def _meet(compared: DataFrame, length: int) -> DataFrame:
+    """(key, start, stop) of all spans, with those of windows that occur once in a part but also in another part."""
+    def spans(rows):
+        for row in (r for r in rows if r["bucket"] < 0):
+            yield result(row["keys"], row["starts"], row["stops"])
+        rows = [r for r in rows if r["bucket"] >= 0]
         if rows:
-            yield from spans(rows)
+            start, one, two, n = (np.concatenate([r[c] for r in rows]) for c in ("starts", "ones", "twos", "counts"))
+            keys = [k for r in rows for k in r["keys"]]
+            order = np.lexsort((two, one))
+            same = (np.diff(one[order]) == 0) & (np.diff(two[order]) == 0)
+            found = order[(np.append(same, False) | np.append(False, same)) & (n[order] == 1)]
+            yield result([keys[i] for i in found], start[found], start[found] + length)
+
+    def result(keys, starts, stops):
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(starts, pa.int64()), pa.array(stops, pa.int64())],
+                                          ["key", "start", "stop"])
 
-    return map_batches(pieces.repartition("group", "part").sortWithinPartitions("group", "part"), compare,
-                       "key binary, start long, stop long, one long, two long, n long")
+    return _grouped(compared, ("group", "bucket"), lambda row: 64 * len(row["starts"]), spans, "key binary, start long, stop long")
 
 
 def shared_spans(docs: DataFrame, chosen: DataFrame, length: int, batches: int) -> DataFrame:
-    """(key, spans) of the texts of ``docs(key, text)`` that have a window of ``length`` bytes in common with another place.
+    """(key, spans) of the texts of ``docs(key, text, ...)`` that have a window of ``length`` bytes in common with another place.
 
     Only texts in ``chosen(key)`` count.
     """
@@ -218,19 +255,25 @@ def shared_spans(docs: DataFrame, chosen: DataFrame, length: int, batches: int)
         shared.append(family.add(found.where(batch == number)))
     shared = reduce(DataFrame.unionByName, shared).groupBy("head").agg(F.ceil(F.sum("n") / PART).alias("parts"))
     places = found.join(shared, "head").select("key", F.struct(
-        F.xxhash64("head").alias("group"), F.pmod(F.xxhash64("key", "first"), F.col("parts")).alias("part"),
-        (F.col("parts") > 1).alias("divided"), "first", "last").alias("place"))
+        F.xxhash64("head").alias("group"), F.pmod(F.xxhash64("key", "first"), F.col("parts")).alias("part"), "parts",
+        "first", "last").alias("place"))
     places = places.groupBy("key").agg(F.collect_list("place").alias("places"))
-    cut = F.explode(F.transform("places", lambda p: F.struct(
-        p["group"].alias("group"), p["part"].alias("part"), p["divided"].alias("divided"), p["first"].alias("first"),
-        F.substring(F.col("text"), (p["first"] + 1).cast("int"), (p["last"] - p["first"] + length).cast("int")).alias("piece"))))
-    pieces = docs.select("key", F.col("text").cast("binary").alias("text")).join(places, "key").select("key", cut.alias("p"))
-    compared = materialize(_compare(pieces.select("key", "p.*"), length))
-    across = (compared.where("stop IS NULL").groupBy("one", "two")
-              .agg(F.sum("n").alias("n"), F.collect_list(F.when(F.col("n") == 1, F.struct("key", "start"))).alias("places"))
-              .where("n > 1").select(F.explode("places").alias("p")).select("p.key", "p.start", (F.col("p.start") + length).alias("stop")))
-    return (compared.where("stop IS NOT NULL").select("key", "start", "stop").unionByName(across)
-            .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+
+    def cut(batches):
+        for batch in batches:
+            rows = [(key, p["group"], p["part"], p["parts"], p["first"], text[p["first"]:p["last"] + length])
+                    for key, text, places in zip(batch.column("key").to_pylist(), texts(batch), batch.column("places").to_pylist())
+                    for p in places or []]
+            for at in range(0, len(rows), 4096):
+                columns = zip(zip(*rows[at:at + 4096]), (pa.binary(), *(pa.int64(),) * 4, pa.binary()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in columns],
+                                                 ["key", "group", "part", "parts", "first", "piece"])
+
+    # all columns and a left join, as in the last step, so that both share one shuffle of the texts
+    pieces = map_batches(docs.join(places, "key", "left"), cut,
+                         "key binary, group long, part long, parts long, first long, piece binary")
+    return (_meet(_compare(pieces, length), length).groupBy("key")
+            .agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans")))
 
 
 def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
