@@ -57,8 +57,8 @@ def trim_text(df: DataFrame, cols=TEXT_COLUMNS) -> DataFrame:
     return df.withColumns({c: unicode_trim(c) for c in cols})
 
 
-def standardize_claims(valid: DataFrame) -> DataFrame:
-    """Typed, canonical claims from validated rows: one projection, no shuffle.
+def standardize_claims(valid: DataFrame, *kept: str) -> DataFrame:
+    """Typed, canonical claims from validated rows: one projection, no shuffle. ``kept`` names further columns to keep.
 
     Ids and ICD code are kept as landed; status, diagnosis and reason are folded
     and mapped; the amount becomes a double and the dates real dates; notes are
@@ -73,7 +73,7 @@ def standardize_claims(valid: DataFrame) -> DataFrame:
         standardize_label("status", STATUS_VOCAB).alias("status"),
         standardize_label("denial_reason", DENIAL_REASON_VOCAB).alias("denial_reason"),
         unicode_trim("notes").alias("notes"),
-        "received_at",
+        "received_at", *kept,
     )
 
 

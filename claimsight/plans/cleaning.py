@@ -23,8 +23,9 @@ from ..presets import (
     SPECIALTY_VOCAB,
     STATUS_VOCAB,
 )
-from ..session import job_tag, tables_dir
-from ..sources.tables import publish_table, read_claims_raw, read_table
+from ..session import job_dir, job_tag, tables_dir
+from ..sources.tables import landed_claims, publish_table, read_claims_raw, read_table, table_path
+from ..sources.upserts import UpsertedTable
 from . import sqltext as q
 
 # ---------------------------------------------------------------- building blocks
@@ -49,14 +50,35 @@ def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize_claims(valid_claims(spark, data_dir))
 
 
-def current_valid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One valid landed row per claim_id: latest received, then greatest file."""
-    return latest_per_key(valid_claims(spark, data_dir))
+def merge_clean(stored: DataFrame | None, valid: DataFrame) -> DataFrame:
+    """The latest valid version of every claim, standardised, with the record it came from as ``landed``."""
+    landed = [c for c in valid.columns if c not in ("claim_id", "received_at")]
+    if stored is not None:
+        valid = valid.unionByName(stored.select("claim_id", "received_at", "landed.*"))
+    latest = latest_per_key(valid)
+    return standardize_claims(latest.withColumn("landed", F.struct(*landed)), "landed")
+
+
+def current_claims_table(spark: SparkSession, data_dir: str) -> UpsertedTable:
+    """The stored current claims of ``data_dir``, brought up to date with the records landed since."""
+    table = UpsertedTable(spark, job_dir(spark, "current-clean-claims", data_dir), "claim_id")
+
+    def valid(landed: DataFrame) -> DataFrame:
+        return quality.split_review_queue(quality.tag_review_reason(quality.normalize_nulls(landed_claims(landed))))[0]
+
+    table.refresh(table_path(data_dir, "claims_raw"), valid, merge_clean)
+    return table
 
 
 def current_clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardised claims, one per claim_id (its latest valid version)."""
-    return standardize_claims(current_valid_claims(spark, data_dir))
+    """Standardised claims, one per claim_id (its latest valid version), read from the stored table."""
+    return current_claims_table(spark, data_dir).read().drop("landed")
+
+
+def current_valid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed record behind each current claim: the latest received, then the greatest file."""
+    stored = current_claims_table(spark, data_dir).read().select("claim_id", "received_at", "landed.*")
+    return stored.select(*CLAIM_COLUMNS, "received_at", "source_file")
 
 
 # ---------------------------------------------------------------- jobs

@@ -29,8 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
 
 def read_claims_raw(spark: SparkSession, data_dir: str, with_landing: bool = True) -> DataFrame:
     """Landed claim records with every claim field as a string."""
+    return landed_claims(read_table(spark, data_dir, "claims_raw"), with_landing)
+
+
+def landed_claims(df: DataFrame, with_landing: bool = True) -> DataFrame:
     cols = list(CLAIM_COLUMNS) + (["received_at", "source_file"] if with_landing else [])
-    df = read_table(spark, data_dir, "claims_raw")
     return df.select(*[F.col(c).cast("string") if c in CLAIM_COLUMNS else F.col(c) for c in cols])
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimsight.plans import analytics, cleaning, history, lockout, modeling, queries, questions, vectors
+from claimsight.plans import analytics, cleaning, followup, history, lockout, modeling, queries, questions, vectors
 
 from .frames import assert_same
 
@@ -66,6 +66,8 @@ CASES = [
     (history.build_claim_history, history.BUILD_CLAIM_HISTORY_SQL),
     (history.reconcile_review_queue, history.RECONCILE_REVIEW_QUEUE_SQL),
     (history.claim_status_alerts, history.CLAIM_STATUS_ALERTS_SQL),
+    (followup.claims_above_provider_mean, followup.CLAIMS_ABOVE_PROVIDER_MEAN_SQL),
+    (followup.patients_denied_never_approved, followup.PATIENTS_DENIED_NEVER_APPROVED_SQL),
     (lockout.lockout_replay, lockout.LOCKOUT_REPLAY_SQL),
     (lockout.lockout_summary, lockout.LOCKOUT_SUMMARY_SQL),
 ]
