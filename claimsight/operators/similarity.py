@@ -121,6 +121,8 @@ def _best_per_row(scores: np.ndarray, k: int):
 
 def _first_per_row(rows_i, cols_j, keys, c_rank, k: int):
     """Keep the first ``k`` per row by rounded score descending, then id."""
+    if not len(rows_i):
+        return rows_i, cols_j, keys
     order = np.lexsort((c_rank[cols_j], -keys, rows_i))
     rows_i, cols_j, keys = rows_i[order], cols_j[order], keys[order]
     first = np.r_[True, rows_i[1:] != rows_i[:-1]]

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.vectors import l2_normalize
-from ..operators.similarity import approx_knn, knn_join, vector_of_record, vector_quality
+from ..operators.neighbors import pruned_knn_join
+from ..operators.similarity import approx_knn, vector_of_record, vector_quality
 from ..sources.tables import read_table
 from . import sqltext as q
 from .cleaning import normalized_claims
@@ -87,7 +88,7 @@ CLAIM_NEIGHBORS_SQL = (
 def claim_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most similar other claims of every claim with a vector."""
     vecs = vectors_of_record(spark, data_dir)
-    return knn_join(vecs, vecs, k=k)
+    return pruned_knn_join(vecs, vecs, k=k)
 
 
 def approx_claim_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
