@@ -10,6 +10,7 @@ attention within the piece.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -17,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
@@ -25,47 +27,51 @@ from claimsight.llm.words import map_batches
 
 LINEAR, QUADRATIC = 1.0, 1 / 2048  # cost of a token, and of a pair of tokens of one piece
 GROUP_TOKENS = 1 << 21  # tokens packed together; bounds a task's memory
-CACHED = 1_000_000  # words whose ids a worker remembers
+CACHED = 500_000  # parts of words whose ids a worker remembers, about 200 bytes each
+LATIN = "\u024f"  # letters up to here are single code points, in lower case too
+# Byte-level models write bytes without a printable sign as the code points from 256 on.
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit numbers, each distinct word encoded once.
 
-    Only for tokenizers that never join text across white space, nor a letter with the full stop or comma after it.
+    For tokenizers that drop white space, lower the case, split words by a pattern and apply a byte-level BPE to
+    each part. Words in Latin script are split here and their parts handed to the BPE model alone; all others, and
+    those that hold a special token, go through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        layout = json.loads(definition)
+        self.special = [t["content"] for t in layout["added_tokens"]]
+        self.parts = regex.compile(layout["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
+        words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED:
             self.known = {}
-        known = self.known
-        new = set().union(*parts).difference(known)
-        ended = [w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
-        new.difference_update(ended)
-        new.update(w[:-1] for w in ended if w[:-1] not in known)
-        self._learn([*new, ".", ","])
-        for word in ended:
-            known[word] = known[word[:-1]] + known[word[-1]]
-        return [b"".join(map(known.__getitem__, p)) for p in parts]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words many at a time, divided by a sign of its own token."""
-        mark, = self.tokenizer.encode("|", add_special_tokens=False).ids
-        for word in (w for w in words if "|" in w):
-            self.known[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        words = [w for w in words if "|" not in w]
-        for start in range(0, len(words), 2048):
-            some = words[start:start + 2048]
-            ids = np.array(self.tokenizer.encode(" | ".join(some), add_special_tokens=False).ids, "<u4")
-            marks = (np.flatnonzero(ids == mark) * 4).tolist()
-            found = ids.tobytes()
-            self.known.update((w, found[a:b]) for w, a, b in zip(some, [0, *(m + 4 for m in marks)], [*marks, len(found)]))
+        ids = {word: self._word(word) for word in set().union(*words)}
+        return [b"".join(map(ids.__getitem__, w)) for w in words]
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() or max(word) <= LATIN:
+            small = word.lower()
+            if small.isalpha():
+                return self.known.get(small) or self._part(small)
+            if small[-1:] in (".", ",") and small[:-1].isalpha():
+                return (self.known.get(small[:-1]) or self._part(small[:-1])) + self._part(small[-1])
+            if not any(s in word for s in self.special):
+                return b"".join(map(self._part, self.parts(small)))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        if part not in self.known:
+            text = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(BYTE_SIGNS)
+            self.known[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+        return self.known[part]
 
 
 @lru_cache(maxsize=1)

@@ -20,6 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from claimsight.llm.decontaminate import shingle_hashes
 from claimsight.llm.labels import labelled_sample
@@ -102,8 +103,8 @@ class ToxicityModel:
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's decision value of each word (letters and digits only)."""
         values = np.full(len(words), self.bias, np.float32)
-        for start in range(0, len(words), 2048):
-            for rows, cells, weights in subsequences(words[start:start + 2048], self.alphabet):
+        for start in range(0, len(words), 1024):  # long words take about 40 KB each
+            for rows, cells, weights in subsequences(words[start:start + 1024], self.alphabet):
                 values[start + rows] += (self.table[cells] * weights).sum(axis=1)
         return values
 
@@ -231,7 +232,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     def score(batches):
         for batch in batches:
-            texts, worst = batch.column("text").to_pylist(), []
+            texts, worst = batch.column("row").field("text").to_pylist(), []
             for start in range(0, len(texts), 32):  # new words of several texts are scored together
                 found = [candidates(text) for text in texts[start:start + 32]]
                 words = set().union(*found)
@@ -241,5 +242,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.probabilities(worst))],
                                              ["row", "toxicity"])
 
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return map_batches(rows, score, f"row {rows.schema['row'].dataType.simpleString()}, toxicity double")
+    rows = docs.select(F.struct("*").alias("row"))
+    return map_batches(rows, score, StructType([*rows.schema.fields]).add("toxicity", "double"))

@@ -71,3 +71,11 @@ def test_quality_on_held_out_texts():
     examples = [(i % 2, quality.ngram_buckets(t if i % 2 else junk(t))) for i, t in enumerate(texts)]
     model = quality.train(examples[:400])
     assert np.mean([(model.score(b) >= 0.5) == label for label, b in examples[400:]]) > 0.97
+
+
+def test_scoring_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "plain words", "a", 2.0), (2, None, None, None)],
+                                 "doc_id long, text string, `source url` string, toxicity double")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, label int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    assert sorted(scored.select("row.*").collect()) == sorted(docs.collect())

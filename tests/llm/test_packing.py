@@ -19,7 +19,6 @@ def test_round_trip(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(2)
     pieces = packing.pack_documents(docs, tokenizer_definition(), with_ids=True).collect()
     tokenizer = Tokenizer.from_str(tokenizer_definition())
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p["doc_id"]].append(p)
