@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.vectors import l2_normalize
+from ..functions.vectors import l2_normalize, mean_pool
 from ..operators.neighbors import pruned_knn_join
 from ..operators.similarity import approx_knn, vector_of_record, vector_quality
+from ..session import materialize
 from ..sources.tables import read_table
 from . import sqltext as q
 from .cleaning import normalized_claims
@@ -96,3 +97,46 @@ def approx_claim_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     exact quadratic search is too costly: exact search within SimHash buckets
     of several hash tables, merged."""
     return approx_knn(vectors_of_record(spark, data_dir), k=k)
+
+
+SEARCH_CLAIMS_BY_QUESTION_SQL = (
+    f"WITH {VECTOR_OF_RECORD_CTES}, "
+    "t AS (SELECT question_id, list(state::DOUBLE[] ORDER BY position) AS vs FROM question_tokens WHERE attended "
+    "AND len(state) > 0 AND list_bool_and(list_transform(state, lambda x: x IS NOT NULL AND isfinite(x))) "
+    "GROUP BY question_id HAVING min(len(state)) = max(len(state))), "
+    "tm AS (SELECT question_id, list_transform(range(1, len(vs[1]) + 1), lambda i: "
+    "list_sum(list_transform(vs, lambda v: v[i])) / len(vs)) AS mean FROM t), "
+    "tn AS (SELECT question_id, mean, sqrt(list_sum(list_transform(mean, lambda x: x * x))) AS nrm FROM tm), "
+    "tv AS (SELECT question_id, CASE WHEN nrm > 0 THEN list_transform(mean, lambda x: x / nrm) ELSE mean END AS e FROM tn), "
+    "p AS (SELECT question_id, claim_id, list_inner_product(e, embedding) AS similarity FROM tv JOIN vor "
+    "ON len(e) = len(embedding)), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY round(similarity, 6) DESC, claim_id) AS rk FROM p) "
+    "SELECT question_id, CAST(rk AS INTEGER) AS rank, claim_id, similarity FROM r WHERE rk <= 10"
+)
+
+
+def question_vectors(tokens: DataFrame) -> DataFrame:
+    """One unit vector per question: the mean of the encoder's output at its attended positions.
+
+    Outputs that are missing, empty or not finite don't count. A question without any that
+    counts, or with outputs of different lengths, has no row.
+    """
+    finite = F.forall("state", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    states = (tokens.where(F.col("attended") & (F.size("state") > 0) & finite).groupBy("question_id")
+              .agg(F.array_sort(F.collect_list(F.struct("position", F.col("state").cast("array<double>").alias("state")))).alias("t")))
+    alike = F.forall("t.state", lambda v: F.size(v) == F.size(F.get("t.state", F.lit(0))))
+    mean = mean_pool(F.col("t.state"), F.transform("t", lambda _: F.lit(1)))
+    return states.where(alike).select("question_id", l2_normalize(mean).alias("embedding"))
+
+
+def search_claims_by_question(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` claims whose stored vectors are most similar to each question's.
+
+    Questions with the same vector, such as one asked again and again, are searched once.
+    """
+    questions = materialize(question_vectors(read_table(spark, data_dir, "question_tokens")))
+    distinct = questions.groupBy("embedding").agg(F.min("question_id").cast("string").alias("claim_id"))
+    found = pruned_knn_join(distinct, vectors_of_record(spark, data_dir), k=k, exclude_self=False)
+    asked = questions.join(distinct, "embedding").select("question_id", F.col("claim_id").alias("searched"))
+    return asked.join(found.withColumnRenamed("claim_id", "searched"), "searched").select(
+        "question_id", "rank", F.col("neighbor_id").alias("claim_id"), F.col("score").alias("similarity"))

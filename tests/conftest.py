@@ -7,7 +7,7 @@ import pytest
 from claimsight.session import build_session
 
 TABLES = ("claims_raw", "claim_vectors", "patients", "providers", "accounts", "login_attempts", "questions",
-          "sql_log")
+          "sql_log", "question_tokens")
 
 
 @pytest.fixture(scope="session")

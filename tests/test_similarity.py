@@ -77,3 +77,12 @@ def test_mean_pool_masks_padding(spark):
     df = spark.createDataFrame([([[1.0, 2.0], [3.0, 4.0], [9.0, 9.0]], [1, 1, 0])],
                                "tv array<array<double>>, m array<int>")
     assert df.select(mean_pool("tv", "m")).first()[0] == [2.0, 3.0]
+
+
+def test_question_vectors_ignore_padding_and_broken_states(spark):
+    from claimsight.plans.vectors import question_vectors
+    nan = float("nan")
+    rows = [(1, 0, True, [3.0, 0.0]), (1, 1, True, [3.0, 8.0]), (1, 2, False, [9.0, 9.0]), (1, 3, True, None), (1, 4, True, [nan, 1.0]),
+            (2, 0, True, [0.0, 0.0]), (3, 0, True, [1.0]), (3, 1, True, [1.0, 2.0]), (4, 0, False, [1.0]), (5, 0, True, [])]
+    df = spark.createDataFrame(rows, "question_id long, position int, attended boolean, state array<float>")
+    assert {r[0]: r[1] for r in question_vectors(df).collect()} == {1: [0.6, 0.8], 2: [0.0, 0.0]}

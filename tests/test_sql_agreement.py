@@ -48,6 +48,7 @@ CASES = [
     (vectors.claim_vector_quality, vectors.CLAIM_VECTOR_QUALITY_SQL),
     (vectors.l2_normalize_vectors, vectors.L2_NORMALIZE_VECTORS_SQL),
     (vectors.claim_neighbors, vectors.CLAIM_NEIGHBORS_SQL),
+    (vectors.search_claims_by_question, vectors.SEARCH_CLAIMS_BY_QUESTION_SQL),
     (modeling.impute_denial_reason_knn, modeling.IMPUTE_DENIAL_REASON_KNN_SQL),
     (modeling.impute_notes_knn, modeling.IMPUTE_NOTES_KNN_SQL),
     (modeling.assemble_status_features, modeling.ASSEMBLE_STATUS_FEATURES_SQL),
