@@ -48,3 +48,17 @@ def test_odd_rows(spark):
     found = sorted(((r["doc_id"], r["n_removed"]) for r in substrings.remove_repeats(docs).collect()), key=str)
     assert found == sorted([(None, 25), (2, 0), (2, 0), (None, 0)], key=str)
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_one_id_on_two_texts(spark):
+    shared, own = [" ".join(f"{c}{i}" for i in range(25)) for c in "ab"]
+    docs = spark.createDataFrame([(1, shared), (1, f"{own} {shared} x"), (2, shared), (3, f"y {own}")], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in substrings.remove_repeats(docs).collect())
+    assert found == [(1, 25, 0), (1, 51, 0), (2, 25, 25), (3, 26, 25)]
+
+
+def test_second_hash_depends_on_the_words_alone():
+    hashes = substrings.word_hashes([b"a", b"b", b"c", b"a", b"b", b"c", b"b", b"a"], 8)
+    first, *rest = substrings.check_hashes(hashes, 3)
+    assert [r == first for r in rest] == [False, False, True, False, False]
+    assert len(substrings.check_hashes(hashes, 9)) == 0
