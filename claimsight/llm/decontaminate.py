@@ -9,6 +9,7 @@ a sketch are candidates and are then checked against all shingles of the item.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,11 @@ FILTER_BITS = 1 << 26  # fixed size of the shingle filter that every task holds
 WORD = re.compile(r"\w+")
 
 
-def shingle_hashes(text: str | None, words: int = 5) -> np.ndarray:
-    """Distinct, sorted hashes of the runs of ``words`` words, ignoring case and punctuation."""
+def shingle_hashes(text: str | None, lengths: Iterable[int] = (5,)) -> np.ndarray:
+    """Distinct, sorted hashes of the runs of so many words, ignoring case and punctuation."""
     found = WORD.findall((text or "").lower())
-    return np.unique(window_hashes(word_hashes(found, len(found)), words))
+    hashes = word_hashes(found, len(found))
+    return np.unique(np.concatenate([window_hashes(hashes, n) for n in lengths]))
 
 
 def sketch_size(shingles: int, containment: float) -> int:
@@ -34,20 +36,23 @@ def sketch_size(shingles: int, containment: float) -> int:
 
 
 def item_sketches(items: DataFrame, words: int = 5, containment: float = 0.8) -> DataFrame:
-    """(item_id, item, shingles, sketch) of ``items(item_id, text, ...)``; ``item`` numbers the rows.
+    """(item_id, item, length, shingles, sketch) of ``items(item_id, text, ...)``; ``item`` numbers the rows.
 
-    Items under ``words`` words have no shingle and are left out: they say too little to be recognised.
+    A shingle has ``length`` words: ``words``, or all of a shorter item. Items without a word are left out.
     """
     def sketch(batches):
         for batch in batches:
-            found = [shingle_hashes(t, words) for t in batch.column("text").to_pylist()]
+            rows = batch.column("text").to_pylist()
+            lengths = [max(1, min(words, len(WORD.findall(t or "")))) for t in rows]
+            found = [shingle_hashes(t, [n]) for t, n in zip(rows, lengths)]
             small = [f[:sketch_size(len(f), containment)] if len(f) else f for f in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("item_id"), batch.column("item"), list_column([f.view(np.int64) for f in found], np.int64),
-                 list_column([s.view(np.int64) for s in small], np.int64)], ["item_id", "item", "shingles", "sketch"])
+                [batch.column("item_id"), batch.column("item"), pa.array(lengths, pa.int32()),
+                 list_column([f.view(np.int64) for f in found], np.int64),
+                 list_column([s.view(np.int64) for s in small], np.int64)], ["item_id", "item", "length", "shingles", "sketch"])
 
     rows = items.select(F.col("item_id").cast("long"), F.monotonically_increasing_id().alias("item"), "text")
-    return map_batches(rows, sketch, "item_id long, item long, shingles array<long>, sketch array<long>").where(
+    return map_batches(rows, sketch, "item_id long, item long, length int, shingles array<long>, sketch array<long>").where(
         F.size("shingles") > 0)
 
 
@@ -66,16 +71,18 @@ def shingle_filter(sketches: DataFrame) -> np.ndarray:
 def contaminated(docs: DataFrame, items: DataFrame, words: int = 5, containment: float = 0.8) -> DataFrame:
     """(doc_id, position, item_id, containment) where a document holds that share of an item's shingles.
 
-    ``position`` numbers the rows of ``docs(doc_id, text, ...)``. Null and short texts match nothing.
+    ``position`` numbers the rows of ``docs(doc_id, text, ...)``. Items under ``words`` words are found where all
+    their words follow each other. Null and empty texts match nothing.
     """
     sketches = materialize(item_sketches(items, words, containment))
     places = shingle_filter(sketches)
+    lengths = [n for n, in sketches.select("length").distinct().collect()] or [words]  # at most ``words`` numbers
 
     def meet(batches):
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():
-                hashes = shingle_hashes(text, words)
+                hashes = shingle_hashes(text, lengths)
                 place = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                 # parts of 4096 bytes are numbered from 1
                 known = places[place // 8 + 4096] >> (place % 8).astype(np.uint8) & 1

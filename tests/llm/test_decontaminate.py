@@ -6,16 +6,16 @@ import re
 from claimsight.llm import decontaminate
 
 
-def shingles(text):
+def shingles(text, length):
     words = re.findall(r"\w+", (text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
 
 
 def test_containment_matches_exact_sets(spark, tmp_path):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(200)]
-    items = [(i, " ".join(rng.choice(words) for _ in range(rng.choice([4, 5, 9, 30, 60])))) for i in range(40)]
-    items += [(40, None), (None, "one two three four five six")]
+    items = [(i, " ".join(rng.choice(words) for _ in range(rng.choice([2, 4, 5, 9, 30, 60])))) for i in range(40)]
+    items += [(40, None), (41, "?!"), (42, "Three, four"), (None, "one two three four five six")]
     docs = [(0, None), (1, ""), (2, "One, two THREE four; five six!")]
     for i in range(3, 90):
         text = [rng.choice(words) for _ in range(rng.randrange(400))]
@@ -31,9 +31,9 @@ def test_containment_matches_exact_sets(spark, tmp_path):
     found = {(r["doc_id"], r["item_id"]): round(r["containment"], 9) for r in decontaminate.contaminated(frame, tests).collect()}
     expected = {}
     for doc_id, text in docs:
-        own = shingles(text)
         for item_id, item in items:
-            wanted = shingles(item)
+            length = min(5, len(re.findall(r"\w+", item or ""))) or 5
+            own, wanted = shingles(text, length), shingles(item, length)
             if wanted and len(own & wanted) >= 0.8 * len(wanted):
                 expected[doc_id, item_id] = round(len(own & wanted) / len(wanted), 9)
     assert found == expected and len(found) > 20
