@@ -40,13 +40,28 @@ LOOSE = {
 POSSIBLE = {"email": r"@|\(at\)|\[at\]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20.-]{10}", "phone": r"\+[0-9]|[0-9]{2}[^0-9][^A-Za-z]"}
 SPAN = "struct<start: int, end: int, value: string, before: string, after: string>"
 CONTEXT = 24  # characters on either side that the trees see
+BLOCK = 128  # matches listed at a time
 CUES = r"(?i)mail|phone|tel|fax|mobile|call|card|visa|credit|account|contact|address|server|host"
 
 
+def _once(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` computed once and not again for every element that ``body`` visits."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def located(text: Column, pattern: str, possible: str) -> Column:
-    """All matches with their place in code points and the characters around them."""
-    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    parts = F.transform(matches, lambda m, i: F.struct(m.alias("value"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).alias("next")))
+    """All matches with their place in code points and the characters around them.
+
+    Places are running sums over matches and the gaps between them. They are listed block by block, since adding to
+    a list copies it.
+    """
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = _once(F.split(text, pattern, -1), lambda gaps: F.arrays_zip(
+        matches, F.slice(gaps, F.lit(1), F.size(gaps) - 1), F.slice(gaps, F.lit(2), F.size(gaps)))
+        .cast("array<struct<value: string, gap: string, next: string>>"))
+    blocks = _once(parts, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_) / BLOCK).cast("int")), lambda b: F.slice(all_, b * BLOCK + 1, F.lit(BLOCK))))
+    none = F.array().cast(f"array<{SPAN}>")
     start = lambda done, part: done["at"] + F.length(part["gap"])
     step = lambda done, part: F.struct(
         (start(done, part) + F.length(part["value"])).alias("at"),
@@ -54,8 +69,11 @@ def located(text: Column, pattern: str, possible: str) -> Column:
             start(done, part).alias("start"), (start(done, part) + F.length(part["value"])).alias("end"), part["value"].alias("value"),
             F.right(part["gap"], F.lit(CONTEXT)).alias("before"), F.left(part["next"], F.lit(CONTEXT)).alias("after")))
                  .cast(f"array<{SPAN}>")).alias("found"))
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
+    add = lambda done, block: _once(
+        F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("found")), step),
+        lambda more: F.struct(more["at"].alias("at"), F.concat(done["found"], F.array(more["found"])).alias("found")))
+    found = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("found")), add,
+                        lambda done: F.flatten(done["found"]))
     return F.when(text.rlike(possible), found).otherwise(none)
 
 

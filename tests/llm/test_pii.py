@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from claimsight.llm import pii
 
@@ -59,3 +60,12 @@ def test_copies_do_not_move_the_threshold(spark):
     values = right + [f"7000.8000.9000.1{i}00" for i in range(60)] + [aside] * 500
     docs = spark.createDataFrame([(f"server {v} is up",) for v in values], "text string")
     assert pii.fit_spans(docs).threshold <= 1
+
+
+def test_thousands_of_addresses_in_one_text(spark):
+    text = " ".join(f"é 10.0.{i // 250}.{i % 250}" for i in range(20_000))
+    docs = spark.createDataFrame([(text,)], "text string")
+    start = time.monotonic()
+    fixed = pii.find_private(docs, None).first()["fixed"]
+    assert time.monotonic() - start < 30
+    assert [tuple(s) for s in fixed] == plain_spans(text)
