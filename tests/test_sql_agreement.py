@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimsight.plans import analytics, cleaning, followup, history, lockout, modeling, queries, questions, vectors
+from claimsight.plans import analytics, cleaning, followup, history, lockout, modeling, providers, queries, questions, vectors, vocabulary
 
 from .frames import assert_same
 
@@ -69,6 +69,8 @@ CASES = [
     (history.claim_status_alerts, history.CLAIM_STATUS_ALERTS_SQL),
     (followup.claims_above_provider_mean, followup.CLAIMS_ABOVE_PROVIDER_MEAN_SQL),
     (followup.patients_denied_never_approved, followup.PATIENTS_DENIED_NEVER_APPROVED_SQL),
+    (providers.provider_referrals, providers.PROVIDER_REFERRALS_SQL),
+    (vocabulary.propose_spellings, vocabulary.PROPOSE_SPELLINGS_SQL),
     (lockout.lockout_replay, lockout.LOCKOUT_REPLAY_SQL),
     (lockout.lockout_summary, lockout.LOCKOUT_SUMMARY_SQL),
 ]
