@@ -67,6 +67,7 @@ CASES = [
     (history.build_claim_history, history.BUILD_CLAIM_HISTORY_SQL),
     (history.reconcile_review_queue, history.RECONCILE_REVIEW_QUEUE_SQL),
     (history.claim_status_alerts, history.CLAIM_STATUS_ALERTS_SQL),
+    (history.stalled_claim_alerts, history.STALLED_CLAIM_ALERTS_SQL),
     (followup.claims_above_provider_mean, followup.CLAIMS_ABOVE_PROVIDER_MEAN_SQL),
     (followup.patients_denied_never_approved, followup.PATIENTS_DENIED_NEVER_APPROVED_SQL),
     (providers.provider_referrals, providers.PROVIDER_REFERRALS_SQL),
