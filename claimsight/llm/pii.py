@@ -5,9 +5,10 @@ and overlapping spans: addresses written around the @ sign, digit groups that
 fail a check or run into each other, numbers without a country code. Boosted
 trees judge those by format and context. They learn from the corpus itself,
 where spans that pass all checks stand for personal data and look-alikes that
-fail one stand for the rest; the threshold is the lowest at which nearly all
-selected values of a set-aside part are right. The trees are applied as plain
-column expressions, so texts are never shuffled.
+fail one stand for the rest. Each kind has a threshold of its own, the lowest
+at which nearly all selected values of a set-aside part are right; a kind
+without look-alikes to learn from gets no further spans. The trees are applied
+as plain column expressions, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20.-]?[0-9]{4}){2,3}(?![0-9])",
     "phone": r"(?<![0-9+])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-]{1,2}[0-9]{2,6}){2,4}(?![0-9])",
 }
+# What the trees learn from: the fixed formats, and @ signs between words that are no address.
+JUDGED = FIXED | {"email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|\x20@\x20?+(?![A-Za-z0-9-]++\.[A-Za-z0-9-]))"
+                           r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+"}
 # A cheap test that a text can hold a match of either pattern at all.
 POSSIBLE = {"email": r"@|\(at\)|\[at\]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20.-]{10}", "phone": r"\+[0-9]|[0-9]{2}[^0-9][^A-Za-z]"}
 SPAN = "struct<start: int, end: int, value: string, before: string, after: string>"
@@ -87,9 +91,9 @@ def _small(part: Column) -> Column:
 
 
 def passes(kind: str, value: Column) -> Column:
-    """Whether a match of a fixed format also passes its check."""
+    """Whether a match of a fixed format also passes its check; e-mail addresses always do, but not all that looks like one."""
     digits = _digits(value)
-    return {"email": F.lit(True), "ip": F.forall(F.split(value, r"\."), _small),
+    return {"email": value.rlike(r"@[^@]*\.[A-Za-z0-9-]"), "ip": F.forall(F.split(value, r"\."), _small),
             "card": F.length(digits).between(13, 19) & F.call_function("luhn_check", digits),
             "phone": F.length(digits).between(9, 15)}[kind]
 
@@ -110,10 +114,10 @@ FEATURES = 13
 
 @dataclass
 class SpanModel:
-    """Boosted trees as nested (feature, threshold, left, right) or a leaf's value, and the chosen threshold."""
+    """Boosted trees as nested (feature, threshold, left, right) or a leaf's value, and the chosen threshold of each kind."""
 
     trees: list
-    threshold: float
+    thresholds: dict[str, float]
 
     def score(self, features: Column) -> Column:
         """Probability that a span is personal data."""
@@ -137,13 +141,13 @@ def _nested(node):
 
 
 def _judged(docs: DataFrame, aside: bool) -> DataFrame:
-    """(kind, value, features, label) of the matches of fixed formats in ``docs(text, ...)``.
+    """(kind, value, features, label) of the spans in ``docs(text, ...)`` that a check can judge.
 
     A quarter of the distinct values is set ``aside`` from training; only those or only the others are returned.
     """
     wanted = lambda s: (F.pmod(F.xxhash64(s["value"]), F.lit(4)) == 0) == F.lit(aside)
     found = F.flatten(F.array(*(F.transform(
-        F.filter(located(F.col("text"), FIXED[k], POSSIBLE[k]), wanted),
+        F.filter(located(F.col("text"), JUDGED[k], POSSIBLE[k]), wanted),
         lambda s: F.struct(F.lit(k).alias("kind"), s["value"].alias("value"), _features(k, s).alias("features"),
                            passes(k, s["value"]).cast("double").alias("label"))) for k in KINDS)))
     # a plain explode would search every text twice, first to filter out those without a match
@@ -151,9 +155,9 @@ def _judged(docs: DataFrame, aside: bool) -> DataFrame:
 
 
 def fit_spans(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> SpanModel | None:
-    """Learn from fixed-format matches; None where they teach nothing.
+    """Learn from spans that a check can judge; None where they teach nothing.
 
-    The trees see those of about ``sample`` documents. The threshold comes from the set-aside values of all documents.
+    The trees see those of about ``sample`` documents. The thresholds come from the set-aside values of all documents.
     """
     spans = _judged(document_share(docs, sample), aside=False)
     spans = materialize(spans.select("label", *(F.col("features")[i].alias(f"f{i}") for i in range(FEATURES))))
@@ -162,25 +166,30 @@ def fit_spans(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) ->
     vectors = VectorAssembler(inputCols=[f"f{i}" for i in range(FEATURES)], outputCol="features")
     fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(vectors.transform(spans).select("label", "features"))
     trees = [(w, _nested(t._call_java("rootNode"))) for w, t in zip(fitted.treeWeights, fitted.trees)]
-    model = SpanModel(trees, 2.0)
-    model.threshold = _threshold(_judged(docs, aside=True), model, precision)
+    model = SpanModel(trees, {})
+    model.thresholds = _thresholds(_judged(docs, aside=True), model, precision)
     return model
 
 
-def _threshold(spans: DataFrame, model: SpanModel, precision: float) -> float:
-    """The lowest score at which the share ``precision`` of the selected values is right; 2 if there is none.
+def _thresholds(spans: DataFrame, model: SpanModel, precision: float) -> dict[str, float]:
+    """Per kind, the lowest score at which the share ``precision`` of the selected values is right.
 
+    It is 2, which no score reaches, if there is none or if no value is wrong: then nothing shows where to draw the line.
     Every distinct value counts once, at its highest score, however often it is copied.
     """
     values = (spans.select("kind", "value", "label", F.floor(model.score(F.col("features")) * 100).alias("bin"))
               .groupBy("kind", "value").agg(F.max("bin").alias("bin"), F.max("label").alias("label")))
-    bins = values.groupBy("bin").agg(F.count("*").alias("n"), F.sum("label").alias("right")).orderBy(F.desc("bin")).collect()
-    threshold, taken, right = 2.0, 0, 0
-    for bin_, n, good in bins:
-        taken, right = taken + n, right + good
-        if right >= precision * taken:
-            threshold = bin_ / 100
-    return threshold
+    bins = values.groupBy("kind", "bin").agg(F.count("*").alias("n"), F.sum("label").alias("right")).orderBy(F.desc("bin")).collect()
+    thresholds = dict.fromkeys(KINDS, 2.0)
+    for kind in KINDS:
+        own, taken, right = [b for b in bins if b["kind"] == kind], 0, 0
+        if all(b["right"] == b["n"] for b in own):
+            continue
+        for b in own:
+            taken, right = taken + b["n"], right + b["right"]
+            if right >= precision * taken:
+                thresholds[kind] = b["bin"] / 100
+    return thresholds
 
 
 def _overlap(a: Column, b: Column) -> Column:
@@ -207,7 +216,8 @@ def find_private(docs: DataFrame, model: SpanModel | None) -> DataFrame:
         F.lit(KINDS.index(k)).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _features(k, s).alias("features")))
         for k in LOOSE))
     rows = rows.select("row", "fixed", F.filter(loose, lambda s: ~F.exists("fixed", lambda f: _overlap(s, f))).alias("loose"))
-    chosen = F.filter("loose", lambda s: model.score(s["features"]) >= model.threshold)
+    thresholds = F.array(*(F.lit(model.thresholds[k]) for k in KINDS))
+    chosen = F.filter("loose", lambda s: model.score(s["features"]) >= F.get(thresholds, s["kind"]))
     rows = rows.select("row", "fixed", chosen.alias("chosen"))
     apart = F.filter("chosen", lambda s, i: ~F.exists(F.slice("chosen", F.lit(1), i), lambda other: _overlap(s, other)))
     return rows.select("row", "fixed", F.transform(apart, lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("added"))

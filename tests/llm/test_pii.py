@@ -59,7 +59,7 @@ def test_copies_do_not_move_the_threshold(spark):
     right = [f"10.20.{i}.{j}" for i in (10, 11, 12) for j in range(100, 256)]
     values = right + [f"7000.8000.9000.1{i}00" for i in range(60)] + [aside] * 500
     docs = spark.createDataFrame([(f"server {v} is up",) for v in values], "text string")
-    assert pii.fit_spans(docs).threshold <= 1
+    assert pii.fit_spans(docs).thresholds["ip"] <= 1
 
 
 def test_thousands_of_addresses_in_one_text(spark):
@@ -69,3 +69,17 @@ def test_thousands_of_addresses_in_one_text(spark):
     fixed = pii.find_private(docs, None).first()["fixed"]
     assert time.monotonic() - start < 30
     assert [tuple(s) for s in fixed] == plain_spans(text)
+
+
+def test_an_at_sign_alone_is_no_address(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(3, 9)))
+    addresses = [f"please write to {word()}@{word()}.org for {word()}" for _ in range(300)]
+    others = [f"{word()} {word()} @ {word()} or {word()}@{word()} {word()}" for _ in range(300)]
+    spoken = ["write to jo (at) example.org today", "meet @ noon", "we pay 3 @ once"]
+    docs = lambda texts: spark.createDataFrame([(t,) for t in texts], "text string")
+    redacted = lambda model: [r["text"] for r in pii.redact(docs(spoken).coalesce(1), model).collect()]
+    assert redacted(pii.fit_spans(docs(addresses + others))) == ["write to [EMAIL] today", *spoken[1:]]
+    # without look-alikes of addresses nothing is added to them
+    cards = ["card 4111111111111111", *(f"number {rng.randrange(10 ** 15, 10 ** 16)}" for _ in range(300))]
+    assert redacted(pii.fit_spans(docs(addresses + cards))) == spoken
