@@ -58,6 +58,15 @@ def test_query_returns_the_hash_of_what_is_left(spark, tmp_path):
     assert sorted(map(tuple, queries.shared_passages(spark, str(tmp_path)).collect())) == sorted(expected)
 
 
+def test_text_that_repeats_itself_at_short_distance(spark):
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
+    rows = [(n, some(60) + (some(n) * 40)[:900] + some(60)) for n in (30, 110, 230, 290)] + [(1, some(1000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r)[:4] + (bytes(r["kept"]),) for r in suffixes.remove_shared(docs, 400).collect())
+    assert found == sorted(plain_removal(rows, 400)) and sum(r[2] > 0 for r in found) == 4
+
+
 def test_arrays_merge_as_batches_arrive(spark):
     family = suffixes.SuffixFamily()
     batches = [["a", "b"], ["b", "c", "c"], ["d"], ["a", "d"], ["e"]]
