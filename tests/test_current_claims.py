@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsight.operators.standardize import latest_per_key, standardize_claims
 from claimsight.plans import analytics, cleaning, oversight
+from claimsight.sources import upserts
 
 
 def same(found, expected):
@@ -45,6 +46,15 @@ def test_replaced_files_build_the_table_anew(spark, small_dir, tmp_path):
     same(found, from_scratch(spark, str(tmp_path)))
 
 
+def test_large_buckets_are_written_by_several_tasks(spark, small_dir, tmp_path, monkeypatch):
+    spark.read.parquet(f"{small_dir}/claims_raw.parquet").write.parquet(str(tmp_path / "claims_raw.parquet"))
+    monkeypatch.setattr(upserts, "FILE_BYTES", 1000)
+    stored = cleaning.current_claims_table(spark, str(tmp_path)).read()
+    files = stored.groupBy(F.input_file_name().alias("file")).count().agg(F.count("*"), F.max("count")).first()
+    assert files[0] > 16 and files[1] < stored.count() / 16
+    same(stored.drop("landed", "bucket"), from_scratch(spark, str(tmp_path)))
+
+
 @pytest.mark.parametrize("report", [
     analytics.denial_rate_by_specialty, analytics.claims_per_provider, analytics.decision_time_by_status,
     analytics.monthly_claim_volume, analytics.approx_amount_quantiles, analytics.approx_distinct_patients_by_provider,
