@@ -5,6 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from claimsight.operators import classify
 from claimsight.operators.similarity import knn_join
 from claimsight.operators.sqlscreen import sql_verdict
 from claimsight.plans import analytics, cleaning, etl, modeling, questions
@@ -74,6 +75,13 @@ def test_whole_job_leaves_no_gaps_and_keeps_observed_values(spark, small_dir):
         assert joined.where(F.col("old").isNotNull() & (F.col("old") != F.col(column))).count() == 0
 
 
+def test_many_training_rows_are_spread_over_more_tasks(spark, monkeypatch):
+    rows = spark.range(1000).coalesce(1)
+    assert classify.spread(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(classify, "TASK_ROWS", 100)
+    assert classify.spread(rows).rdd.getNumPartitions() == 10
+
+
 def test_status_model_beats_the_most_common_status(spark, small_dir):
     scored = modeling.train_status_classifier(spark, small_dir, trees=20)
     right = scored.where("status = predicted_status").count() / scored.count()
