@@ -3,7 +3,9 @@
 import numpy as np
 
 from claimsight.functions.vectors import hashed_text_vector, l2_normalize
+from claimsight.operators import similarity
 from claimsight.operators.similarity import approx_knn, knn_join, vector_of_record
+from claimsight.session import materialize
 
 
 def brute_force(ids, mat, k):
@@ -86,3 +88,34 @@ def test_question_vectors_ignore_padding_and_broken_states(spark):
             (2, 0, True, [0.0, 0.0]), (3, 0, True, [1.0]), (3, 1, True, [1.0, 2.0]), (4, 0, False, [1.0]), (5, 0, True, [])]
     df = spark.createDataFrame(rows, "question_id long, position int, attended boolean, state array<float>")
     assert {r[0]: r[1] for r in question_vectors(df).collect()} == {1: [0.6, 0.8], 2: [0.0, 0.0]}
+
+
+def shuffles(df) -> int:
+    """Shuffles in the plan of a query that hasn't run yet."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_vectors_of_record_are_shuffled_once(spark):
+    df = spark.createDataFrame([], "claim_id string, chunk int, embedded_at timestamp, embedding array<float>")
+    assert shuffles(vector_of_record(df)) == 1
+
+
+def test_search_by_several_values_compares_each_pair_of_a_part(spark):
+    rows = [("a", [1.0, 0.0], [1, 2]), ("b", [0.9, 0.1], [1]), ("c", [0.5, 0.5], [2, 3]), ("d", [1.0, 1.0], [3]), ("e", [2.0, 2.0], [4])]
+    df = spark.createDataFrame(rows, "claim_id string, embedding array<double>, part array<int>")
+    for block_rows in (1, 4096):  # groups of several blocks, and of one
+        got = knn_join(df, df, k=5, part="part", block_rows=block_rows).collect()
+        assert sorted((r.claim_id, r["rank"], r.neighbor_id) for r in got) == [
+            ("a", 1, "b"), ("a", 2, "c"), ("b", 1, "a"), ("c", 1, "d"), ("c", 2, "a"), ("d", 1, "c")]
+
+
+def test_approximate_search_stores_vectors_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(similarity, "materialize", lambda df: stored.append(df) or materialize(df))
+    df = spark.createDataFrame([(f"c{i}", [float(i % 7 - 3), float(i % 5 - 2)]) for i in range(60)], "claim_id string, embedding array<double>")
+    few, many = [], []
+    for tables, seen in ((1, few), (6, many)):
+        stored.clear()
+        approx_knn(df, tables=tables, bucket_rows=16).collect()
+        seen += [s.count() for s in stored]
+    assert few == many
